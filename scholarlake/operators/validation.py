@@ -58,14 +58,15 @@ def check_papers(landing: DataFrame) -> DataFrame:
     return landing.withColumn(REASONS, reasons).withColumns(normal)
 
 
-def validate_papers(landing: DataFrame, on_invalid: str = "drop") -> DataFrame:
+def validate_papers(landing: DataFrame, on_invalid: str = "drop", keep: list[str] | None = None) -> DataFrame:
     """Valid records, typed and normalised, with ``record_seq`` and ``batch_id``.
 
     ``on_invalid="drop"`` (default) removes invalid records; ``"raise"``
-    fails the job on the first invalid record instead.
+    fails the job on the first invalid record instead. ``keep`` names extra
+    landing columns to carry along.
     """
     checked = check_papers(landing)
-    keep = [c for c in VALID_COLUMNS if c in landing.columns]
+    keep = [c for c in VALID_COLUMNS if c in landing.columns] + list(keep or [])
     if on_invalid == "raise":
         guard = F.when(F.size(REASONS) > 0, F.raise_error(F.concat(
             F.lit("invalid paper record: "), F.array_join(REASONS, ","))))
