@@ -11,7 +11,8 @@ from scholarlake.operators.storage import newest_per_key
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per id the change with the latest ``_updated_at``, then ``received_at``,
     then greatest title and abstract (nulls lowest). Repeats are harmless."""
-    order = [F.col("_updated_at"), F.col("received_at"), F.col("title"), F.col("abstract")]
+    order = [F.col("_updated_at"), F.col("received_at"), F.col("title").isNotNull(), F.col("title"),
+             F.col("abstract").isNotNull(), F.col("abstract")]
     return newest_per_key(changes.select("arxiv_id", "title", "abstract", "_updated_at", "received_at"),
                           ["arxiv_id"], order)
 

@@ -157,15 +157,16 @@ FORMAT_RULE = r"^(bad_date:|bad_url)"
 def quality_score(landing: DataFrame) -> DataFrame:
     """Valid percentage less 5 per duplicate and 10 per format violation, in 0..1.
 
-    Validity is the strict rule set. A format violation is a record whose
-    only broken rules are bad dates or a bad URL.
+    Validity is the strict rule set. Duplicates compare ids as received. A
+    format violation is a record whose only broken rules are bad dates or a
+    bad URL.
     """
-    checked = check_papers(landing)
+    checked = check_papers(landing.withColumn("_raw_id", F.col("arxiv_id")))
     only_format = (F.size(REASONS) > 0) & F.forall(REASONS, lambda r: r.rlike(FORMAT_RULE))
     agg = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.size(REASONS) == 0).alias("valid"),
-        (F.count_distinct("arxiv_id") + F.max(F.col("arxiv_id").isNull().cast("int"))).alias("_ids"),
+        (F.count_distinct("_raw_id") + F.max(F.col("_raw_id").isNull().cast("int"))).alias("_ids"),
         F.count_if(only_format).alias("schema_violations"))
     raw_score = (percent(F.col("valid"), F.col("total")) - 5 * F.col("duplicate_records")
                  - 10 * F.col("schema_violations"))
