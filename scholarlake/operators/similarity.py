@@ -1,28 +1,37 @@
 """Cosine similarity between paper embeddings.
 
-``similar_pairs`` is exact. For unit vectors, cosine above ``t`` means a
-Euclidean distance below ``r = sqrt(2 - 2t)``, and by the triangle
-inequality two such vectors lie within ``r`` of each other in their distance
-to any pivot vector. Vectors are bucketed by their distance to the first
-pivot in buckets of width ``r``; a vector meets only its own and the next
-bucket through an equi-join, the other pivots discard more candidates, and
-the survivors get the exact cosine. No pair that can qualify is skipped.
-
-``similar_pairs_lsh`` is the approximate path for very large inputs:
-random-projection LSH on unit vectors proposes candidates, and the exact
-cosine filters them.
+Both searches share one primitive, :func:`blocked_pairs`. Rows carry a group
+key; each group is cut into hash sub-blocks of bounded size and every pair
+of sub-blocks is scored in one task as a numpy Gram matrix, emitting only
+the pairs above the threshold. A group never lands whole in one task, so a
+hot group (a third of all rows in one bucket) is spread over many tasks.
+
+* ``similar_pairs`` is exact: all usable vectors form a single group.
+* ``similar_pairs_lsh`` is the approximate path for large inputs: banded
+  sign-random-projection signatures (SimHash) put vectors into buckets, and
+  only vectors sharing a bucket are compared. The cosine of every returned
+  pair is exact, so no pair at or below the threshold is returned.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The grouped and batch functions below run in Python workers, where this
+# package need not be installed: ship them by value, not by import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DIM = 768
+PAIR_SCHEMA = "arxiv_id_1 string, arxiv_id_2 string, similarity double"
 
 
 def norm(col: Column) -> Column:
@@ -34,6 +43,10 @@ def dot(a: Column, b: Column) -> Column:
                        F.lit(0.0), lambda acc, x: acc + x)
 
 
+def cosine(a: Column, b: Column) -> Column:
+    return dot(a, b) / (norm(a) * norm(b))
+
+
 def usable_vectors(vectors: DataFrame, dim: int = DIM, nonzero: bool = True) -> DataFrame:
     """Non-null vectors of ``dim`` values, optionally not all zero."""
     ok = F.col("embedding").isNotNull() & (F.size("embedding") == dim)
@@ -42,63 +55,123 @@ def usable_vectors(vectors: DataFrame, dim: int = DIM, nonzero: bool = True) ->
     return vectors.filter(ok)
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """(arxiv_id, embedding, unit) with ``unit`` the L2-normalised double vector."""
-    n = norm(F.col("embedding"))
-    return vectors.select("arxiv_id", "embedding",
-                          F.transform("embedding", lambda x: x.cast("double") / n).alias("unit"))
-
-
-def cosine(a: Column, b: Column) -> Column:
-    return dot(a, b) / (norm(a) * norm(b))
-
-
-def pick_pivots(units: DataFrame, count: int) -> list[list[float]]:
-    """A few vectors chosen by hash of their id: a bounded driver-side sample."""
-    rows = (units.orderBy(F.xxhash64("arxiv_id"), "arxiv_id").limit(count).select("unit").collect())
-    return [list(r["unit"]) for r in rows]
-
-
-def similar_pairs(vectors: DataFrame, threshold: float = 0.8, k: int | None = 100, pivots: int = 4) -> DataFrame:
+def unit_features(vectors: DataFrame) -> DataFrame:
+    """(arxiv_id, embedding, features) with ``features`` the unit-length ML vector."""
+    raw = vectors.select("arxiv_id", "embedding",
+                         array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("_raw"))
+    return Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw).drop("_raw")
+
+
+def usable_unit_features(vectors: DataFrame, dim: int = DIM) -> DataFrame:
+    """Usable vectors with unit ML features, written to a shared table first.
+
+    Writing them out guarantees the length filter has run before any model
+    UDF sees a vector, and later stages read the table instead of
+    recomputing it.
+    """
+    from scholarlake.session import checkpoint
+
+    return checkpoint(unit_features(usable_vectors(vectors, dim)), vectors.sparkSession, "unit-vectors")
+
+
+def _unit_matrix(embeddings) -> np.ndarray:
+    m = np.stack([np.asarray(e, dtype=np.float64) for e in embeddings])
+    lengths = np.linalg.norm(m, axis=1, keepdims=True)
+    return m / np.where(lengths == 0, 1.0, lengths)
+
+
+def _score_block_pair(threshold: float, keep: int | None):
+    """Scores one sub-block pair: rows tagged ``_sub`` with the pair (a, b)."""
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        a, b = int(pdf["_a"].iloc[0]), int(pdf["_b"].iloc[0])
+        left = pdf[pdf["_sub"] == a]
+        right = left if a == b else pdf[pdf["_sub"] == b]
+        if left.empty or right.empty:
+            return pd.DataFrame({"arxiv_id_1": [], "arxiv_id_2": [], "similarity": []})
+        sims = _unit_matrix(left["embedding"]) @ _unit_matrix(right["embedding"]).T
+        li, ri = np.nonzero(sims > threshold)
+        ids_l = left["arxiv_id"].to_numpy()[li]
+        ids_r = right["arxiv_id"].to_numpy()[ri]
+        vals = sims[li, ri]
+        out = pd.DataFrame({"arxiv_id_1": np.where(ids_l < ids_r, ids_l, ids_r),
+                            "arxiv_id_2": np.where(ids_l < ids_r, ids_r, ids_l), "similarity": vals})
+        out = out[out["arxiv_id_1"] != out["arxiv_id_2"]]
+        if a == b:
+            out = out.drop_duplicates(["arxiv_id_1", "arxiv_id_2"])
+        if keep is not None and len(out) > keep:
+            out = out.sort_values(["similarity", "arxiv_id_1", "arxiv_id_2"],
+                                  ascending=[False, True, True]).head(keep)
+        return out
+
+    return score
+
+
+def blocked_pairs(rows: DataFrame, threshold: float, block_rows: int = 2048,
+                  keep_per_task: int | None = None) -> DataFrame:
+    """Pairs of rows of the same ``_group`` whose cosine exceeds ``threshold``.
+
+    ``rows`` holds (_group, arxiv_id, embedding). A group of n rows is cut
+    into ceil(n / block_rows) hash sub-blocks; each row is sent to every
+    sub-block pair it belongs to, and each pair is one grouped task.
+    ``keep_per_task`` keeps only that many best pairs per task, which is
+    exact for a global top-k of the same size.
+    """
+    sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")
+    tagged = (rows.join(sizes, "_group")
+              .withColumn("_blocks", blocks)
+              .withColumn("_sub", F.pmod(F.xxhash64("arxiv_id"), F.col("_blocks")).cast("int"))
+              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+              .withColumn("_a", F.least("_sub", "_other"))
+              .withColumn("_b", F.greatest("_sub", "_other"))
+              .select("_group", "_a", "_b", "_sub", "arxiv_id", "embedding"))
+    return tagged.groupBy("_group", "_a", "_b").applyInPandas(_score_block_pair(threshold, keep_per_task),
+                                                              PAIR_SCHEMA)
+
+
+def similar_pairs(vectors: DataFrame, threshold: float = 0.8, k: int | None = 100,
+                  block_rows: int = 2048) -> DataFrame:
     """Exact pairs with cosine above ``threshold``; the ``k`` most similar when
     ``k`` is given (ties by the two ids)."""
-    units = unit_vectors(usable_vectors(vectors))
-    radius = math.sqrt(max(2.0 - 2.0 * threshold, 0.0)) + 1e-9
-    pivot_vectors = pick_pivots(units, pivots)
-    dists = [F.sqrt(F.aggregate(F.zip_with("unit", F.array(*[F.lit(x) for x in p]), lambda a, b: (a - b) * (a - b)),
-                                F.lit(0.0), lambda acc, x: acc + x)).alias(f"_d{i}")
-             for i, p in enumerate(pivot_vectors)]
-    placed = units.select("*", *dists)
-    if not pivot_vectors:
-        return placed.sparkSession.createDataFrame([], "arxiv_id_1 string, arxiv_id_2 string, similarity double")
-    placed = placed.withColumn("_bucket", F.floor(F.col("_d0") / radius).cast("long"))
-    left = placed.alias("l")
-    right = placed.withColumn("_probe", F.explode(F.array(F.col("_bucket"), F.col("_bucket") + 1))).alias("r")
-    same = F.col("l._bucket") == F.col("r._bucket")
-    joined = left.join(right, F.col("l._bucket") == F.col("r._probe"))
-    keep = (same & (F.col("l.arxiv_id") < F.col("r.arxiv_id"))) | ~same
-    for i in range(1, len(pivot_vectors)):
-        keep = keep & (F.abs(F.col(f"l._d{i}") - F.col(f"r._d{i}")) < radius)
-    cand = joined.filter(keep).select(
-        F.least("l.arxiv_id", "r.arxiv_id").alias("arxiv_id_1"),
-        F.greatest("l.arxiv_id", "r.arxiv_id").alias("arxiv_id_2"),
-        cosine(F.col("l.embedding"), F.col("r.embedding")).alias("similarity"))
-    pairs = cand.filter((F.col("similarity") > threshold) & (F.col("arxiv_id_1") != F.col("arxiv_id_2")))
+    rows = usable_vectors(vectors).select(F.lit(0).alias("_group"), "arxiv_id", "embedding")
+    pairs = blocked_pairs(rows, threshold, block_rows, keep_per_task=k)
     ordered = pairs.orderBy(F.desc("similarity"), "arxiv_id_1", "arxiv_id_2")
     return ordered.limit(k) if k is not None else ordered
 
 
-def similar_pairs_lsh(vectors: DataFrame, threshold: float = 0.8, bucket_length: float = 1.0,
-                      tables: int = 12, seed: int = 42) -> DataFrame:
-    """Approximate pairs above ``threshold`` by random-projection LSH, with
-    their exact cosine; no returned pair is below the threshold."""
-    units = unit_vectors(usable_vectors(vectors)).withColumn("features", array_to_vector("unit"))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed)
-    model = lsh.fit(units)
-    radius = math.sqrt(max(2.0 - 2.0 * threshold, 0.0))
-    joined = model.approxSimilarityJoin(units, units, radius + 1e-6, distCol="_dist")
-    pairs = joined.select(F.col("datasetA.arxiv_id").alias("arxiv_id_1"), F.col("datasetB.arxiv_id").alias("arxiv_id_2"),
-                          cosine(F.col("datasetA.embedding"), F.col("datasetB.embedding")).alias("similarity"))
-    return (pairs.filter((F.col("arxiv_id_1") < F.col("arxiv_id_2")) & (F.col("similarity") > threshold))
+def _simhash_bands(dim: int, bands: int, bits: int, seed: int):
+    """Band keys of each vector: signs of ``bands * bits`` seeded random projections."""
+
+    def signatures(batches):
+        planes = np.random.default_rng(seed).standard_normal((dim, bands * bits))
+        weights = 1 << np.arange(bits, dtype=np.int64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            m = np.stack([np.asarray(e, dtype=np.float64) for e in pdf["embedding"]])
+            signs = (m @ planes > 0).reshape(len(pdf), bands, bits).astype(np.int64)
+            keys = signs @ weights
+            yield pd.DataFrame({"arxiv_id": pdf["arxiv_id"].to_numpy(),
+                                "_keys": [k.tolist() for k in keys]})
+
+    return signatures
+
+
+def similar_pairs_lsh(vectors: DataFrame, threshold: float = 0.8, bands: int = 24, bits: int = 8,
+                      seed: int = 42, block_rows: int = 2048, dim: int = DIM) -> DataFrame:
+    """Approximate pairs above ``threshold`` by banded SimHash, exact cosine.
+
+    Two vectors at angle t agree on one sign with probability 1 - t / pi, so
+    they share some band with probability 1 - (1 - (1 - t / pi) ** bits) **
+    bands: for 24 bands of 8 bits that is about 0.99 at cosine 0.85 and 0.97
+    at 0.8, while unrelated vectors (cosine 0) meet with probability 0.09.
+    """
+    usable = usable_vectors(vectors, dim).select("arxiv_id", "embedding")
+    keys = usable.mapInPandas(_simhash_bands(dim, bands, bits, seed), "arxiv_id string, _keys array<bigint>")
+    buckets = keys.select("arxiv_id", F.posexplode("_keys").alias("_band", "_key")).select(
+        F.concat_ws(":", "_band", "_key").alias("_group"), "arxiv_id")
+    rows = buckets.join(usable, "arxiv_id").select("_group", "arxiv_id", "embedding")
+    pairs = blocked_pairs(rows, threshold, block_rows)
+    return (pairs.groupBy("arxiv_id_1", "arxiv_id_2").agg(F.max("similarity").alias("similarity"))
             .orderBy(F.desc("similarity"), "arxiv_id_1", "arxiv_id_2"))
