@@ -53,10 +53,16 @@ def survivor_order() -> Column:
 
 
 def dedupe_papers(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per ``arxiv_id``: the survivor by :func:`survivor_order`."""
+    """One row per ``arxiv_id``: the survivor by :func:`survivor_order`.
+
+    Each column is its own ``min_by`` over the same survivor key. The key is
+    unique per paper (rows sharing ``batch_id`` and ``arxiv_id`` are
+    copies), so all columns come from one row, and columns a query never
+    reads are pruned from the aggregate and from the Parquet scan.
+    """
     cols = [c for c in df.columns if c != "arxiv_id"] if keep is None else keep
-    best = F.min_by(F.struct(*cols), survivor_order()).alias("_row")
-    return df.groupBy("arxiv_id").agg(best).select("arxiv_id", "_row.*")
+    order = survivor_order()
+    return df.groupBy("arxiv_id").agg(*[F.min_by(c, order).alias(c) for c in cols])
 
 
 def derive_metrics(df: DataFrame) -> DataFrame:
