@@ -70,7 +70,8 @@ def validate_papers(landing: DataFrame, on_invalid: str = "drop", keep: list[str
     if on_invalid == "raise":
         guard = F.when(F.size(REASONS) > 0, F.raise_error(F.concat(
             F.lit("invalid paper record: "), F.array_join(REASONS, ","))))
-        return checked.select(*keep, guard.alias("_guard")).drop("_guard")
+        # A filter keeps the guard in the plan; an unused column would be pruned.
+        return checked.filter(guard.isNull()).select(*keep)
     if on_invalid != "drop":
         raise ValueError("on_invalid must be 'drop' or 'raise'")
     return checked.filter(F.size(REASONS) == 0).select(*keep)
