@@ -46,7 +46,7 @@ def read_atom_feed(spark: SparkSession, path: str, feed_category: str,
         F.lit(fetched_at).cast("timestamp").alias("fetched_at"),
         "title", "summary", "published", "updated",
         F.transform("author", lambda a: F.struct(a["name"].alias("name"),
-                                                 a["`arxiv:affiliation`"].alias("affiliation"))).alias("authors"),
+                                                 a.getField("arxiv:affiliation").alias("affiliation"))).alias("authors"),
         F.transform("link", lambda lk: F.struct(lk["_href"].alias("href"), lk["_rel"].alias("rel"),
                                                 lk["_title"].alias("title"), lk["_type"].alias("type"))).alias("links"),
         F.transform("category", lambda c: F.struct(c["_term"].alias("term"),
