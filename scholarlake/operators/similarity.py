@@ -158,15 +158,29 @@ def _simhash_bands(dim: int, bands: int, bits: int, seed: int):
     return signatures
 
 
-def similar_pairs_lsh(vectors: DataFrame, threshold: float = 0.8, bands: int = 24, bits: int = 8,
+def bands_for(threshold: float, bits: int, target: float = 0.99, margin: float = 0.05) -> int:
+    """Bands needed so a pair at cosine ``threshold + margin`` shares a band
+    with probability ``target``: 1 - (1 - p ** bits) ** bands >= target with
+    p = 1 - angle / pi, the chance that one random hyperplane agrees."""
+    cos = min(threshold + margin, 1.0)
+    p = 1.0 - math.acos(cos) / math.pi
+    hit = p ** bits
+    if hit >= 1.0:
+        return 1
+    return max(1, math.ceil(math.log(1.0 - target) / math.log(1.0 - hit)))
+
+
+def similar_pairs_lsh(vectors: DataFrame, threshold: float = 0.8, bits: int = 8, bands: int | None = None,
                       seed: int = 42, block_rows: int = 2048, dim: int = DIM) -> DataFrame:
     """Approximate pairs above ``threshold`` by banded SimHash, exact cosine.
 
     Two vectors at angle t agree on one sign with probability 1 - t / pi, so
-    they share some band with probability 1 - (1 - (1 - t / pi) ** bits) **
-    bands: for 24 bands of 8 bits that is about 0.99 at cosine 0.85 and 0.97
-    at 0.8, while unrelated vectors (cosine 0) meet with probability 0.09.
+    they share one of ``bands`` bands of ``bits`` signs with probability
+    1 - (1 - (1 - t / pi) ** bits) ** bands. By default the band count makes
+    that 0.99 at ``threshold + 0.05`` (20 bands at 0.8, where unrelated
+    vectors meet with probability about 0.08).
     """
+    bands = bands or bands_for(threshold, bits)
     usable = usable_vectors(vectors, dim).select("arxiv_id", "embedding")
     keys = usable.mapInPandas(_simhash_bands(dim, bands, bits, seed), "arxiv_id string, _keys array<bigint>")
     buckets = keys.select("arxiv_id", F.posexplode("_keys").alias("_band", "_key")).select(
