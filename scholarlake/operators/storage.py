@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scholarlake.schemas import RAW_COLUMNS
 
@@ -79,9 +80,15 @@ def upsert_batches(spark: SparkSession, table: str, incoming: DataFrame, staging
 
 
 def partition_counts(spark: SparkSession, path: str, column: str, layer: str) -> DataFrame:
-    """Rows per partition value of a partitioned table, value as text."""
-    df = spark.read.parquet(path)
-    value = F.col(column)
-    text = F.date_format(value, "yyyy-MM-dd") if dict(df.dtypes)[column] == "date" else value.cast("string")
-    return (df.groupBy(text.alias("partition_value")).agg(F.count(F.lit(1)).alias("row_count"))
+    """Rows per partition folder of a partitioned table, the value as its
+    folder text (``yyyy-MM-dd`` for dates; null for the null partition).
+
+    The partition column is declared as text when reading, so no value is
+    reinterpreted as a number or a date.
+    """
+    inferred = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == column else f
+                           for f in inferred.fields])
+    df = spark.read.schema(schema).parquet(path)
+    return (df.groupBy(F.col(column).alias("partition_value")).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(layer).alias("layer"), "partition_value", "row_count"))
