@@ -80,25 +80,38 @@ def _unit_matrix(embeddings) -> np.ndarray:
     return m / np.where(lengths == 0, 1.0, lengths)
 
 
-def _score_block_pair(threshold: float, keep: int | None):
-    """Scores one sub-block pair: rows tagged ``_sub`` with the pair (a, b)."""
+def _score_tasks(threshold: float, keep: int | None):
+    """Scores every sub-block pair that one task holds.
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b = int(pdf["_a"].iloc[0]), int(pdf["_b"].iloc[0])
+    Rows are tagged with their group, the sub-block pair (_a, _b) and their
+    own sub-block ``_sub``; many small pairs share a task, so tiny buckets
+    do not each pay a Python round trip.
+    """
+
+    def pair_scores(pdf: pd.DataFrame, a: int, b: int) -> pd.DataFrame | None:
         left = pdf[pdf["_sub"] == a]
         right = left if a == b else pdf[pdf["_sub"] == b]
         if left.empty or right.empty:
-            return pd.DataFrame({"arxiv_id_1": [], "arxiv_id_2": [], "similarity": []})
+            return None
         sims = _unit_matrix(left["embedding"]) @ _unit_matrix(right["embedding"]).T
+        if a == b:
+            sims = np.triu(sims, k=1)
         li, ri = np.nonzero(sims > threshold)
+        if len(li) == 0:
+            return None
         ids_l = left["arxiv_id"].to_numpy()[li]
         ids_r = right["arxiv_id"].to_numpy()[ri]
-        vals = sims[li, ri]
         out = pd.DataFrame({"arxiv_id_1": np.where(ids_l < ids_r, ids_l, ids_r),
-                            "arxiv_id_2": np.where(ids_l < ids_r, ids_r, ids_l), "similarity": vals})
-        out = out[out["arxiv_id_1"] != out["arxiv_id_2"]]
-        if a == b:
-            out = out.drop_duplicates(["arxiv_id_1", "arxiv_id_2"])
+                            "arxiv_id_2": np.where(ids_l < ids_r, ids_r, ids_l), "similarity": sims[li, ri]})
+        return out[out["arxiv_id_1"] != out["arxiv_id_2"]]
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [pair_scores(sub, int(k[1]), int(k[2])) for k, sub in pdf.groupby(["_group", "_a", "_b"], sort=False)]
+        parts = [p for p in parts if p is not None and not p.empty]
+        if not parts:
+            return pd.DataFrame({"arxiv_id_1": pd.Series([], dtype=object), "arxiv_id_2": pd.Series([], dtype=object),
+                                 "similarity": pd.Series([], dtype=float)})
+        out = pd.concat(parts, ignore_index=True)
         if keep is not None and len(out) > keep:
             out = out.sort_values(["similarity", "arxiv_id_1", "arxiv_id_2"],
                                   ascending=[False, True, True]).head(keep)
@@ -108,15 +121,19 @@ def _score_block_pair(threshold: float, keep: int | None):
 
 
 def blocked_pairs(rows: DataFrame, threshold: float, block_rows: int = 2048,
-                  keep_per_task: int | None = None) -> DataFrame:
+                  keep_per_task: int | None = None, tasks: int | None = None) -> DataFrame:
     """Pairs of rows of the same ``_group`` whose cosine exceeds ``threshold``.
 
     ``rows`` holds (_group, arxiv_id, embedding). A group of n rows is cut
     into ceil(n / block_rows) hash sub-blocks; each row is sent to every
-    sub-block pair it belongs to, and each pair is one grouped task.
+    sub-block pair it belongs to. A group that fits in one block is packed
+    with other small groups into one of ``tasks`` grouped tasks (default:
+    the session's shuffle partitions); every sub-block pair of a larger
+    group is a task of its own, so no task holds more than two blocks of it.
     ``keep_per_task`` keeps only that many best pairs per task, which is
-    exact for a global top-k of the same size.
+    exact for a global top-k of that size.
     """
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")
     tagged = (rows.join(sizes, "_group")
@@ -125,9 +142,10 @@ def blocked_pairs(rows: DataFrame, threshold: float, block_rows: int = 2048,
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
               .withColumn("_a", F.least("_sub", "_other"))
               .withColumn("_b", F.greatest("_sub", "_other"))
-              .select("_group", "_a", "_b", "_sub", "arxiv_id", "embedding"))
-    return tagged.groupBy("_group", "_a", "_b").applyInPandas(_score_block_pair(threshold, keep_per_task),
-                                                              PAIR_SCHEMA)
+              .withColumn("_task", F.when(F.col("_blocks") == 1, F.pmod(F.xxhash64("_group"), F.lit(tasks)))
+                          .otherwise(F.xxhash64("_group", "_a", "_b")))
+              .select("_task", "_group", "_a", "_b", "_sub", "arxiv_id", "embedding"))
+    return tagged.groupBy("_task").applyInPandas(_score_tasks(threshold, keep_per_task), PAIR_SCHEMA)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float = 0.8, k: int | None = 100,
