@@ -19,10 +19,21 @@ from pyspark.sql import types as T
 from scholarlake.schemas import RAW_COLUMNS
 
 
+def by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Lay rows out by partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small partitions and
+    split skewed ones, so each partition folder gets few files and a hot
+    value (one batch holding a large share of rows) is still written by
+    several tasks.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def overwrite_table(df: DataFrame, path: str, order: list | None = None,
                     partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    writer = (by_partition(df, partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,7 +45,7 @@ def overwrite_table(df: DataFrame, path: str, order: list | None = None,
 
 def store_raw(raw: DataFrame, path: str) -> DataFrame:
     """Write a raw table partitioned by ``batch_id`` and return it read back."""
-    raw.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    by_partition(raw.select(*RAW_COLUMNS), ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(path)
     return read_raw(raw.sparkSession, path)
 
 
@@ -73,7 +84,7 @@ def upsert_batches(spark: SparkSession, table: str, incoming: DataFrame, staging
     stored = read_raw(spark, table)
     merged = merge_batches(stored, incoming.select(*RAW_COLUMNS))
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("batch_id").parquet(staging)
+    by_partition(merged, ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(staging)
     (spark.read.parquet(staging).select(*RAW_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
     return read_raw(spark, table)

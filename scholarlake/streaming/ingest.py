@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.operators.storage import read_raw, upsert_batches
+from scholarlake.operators.storage import by_partition, read_raw, upsert_batches
 from scholarlake.operators.validation import REASONS, check_papers
 from scholarlake.schemas import PAPER_FIELDS, RAW_COLUMNS
 from scholarlake.streaming.decode import MESSAGE_KEY
@@ -74,15 +74,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merge_micro_batch(spark: SparkSession, decoded: DataFrame, table: str, loads_path: str,
                       dead_path: str, work: str, epoch: int) -> None:
     """Merge one decoded micro-batch into the raw table; divert dead letters."""
+    if decoded.isEmpty():
+        return
     classified = classify(decoded).persist()
     try:
         (classified.filter(F.col("reason").isNotNull())
          .select(*MESSAGE_KEY, "msg_time", "value", "reason")
          .write.mode("overwrite").parquet(f"{dead_path}/epoch={epoch}"))
         new = loadable(classified)
-        staged = f"{work}/new-{epoch}-{uuid.uuid4().hex}"
-        new.write.mode("overwrite").parquet(staged)
-        new = spark.read.parquet(staged)
         if new.isEmpty():
             return
         touched = new.select("batch_id").distinct()
@@ -93,7 +92,7 @@ def merge_micro_batch(spark: SparkSession, decoded: DataFrame, table: str, loads
             candidates = new
         merged = with_batch_dates(winners(candidates))
         stage = f"{work}/loads-{epoch}-{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy("batch_id").parquet(stage)
+        by_partition(merged, ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(stage)
         merged = spark.read.parquet(stage).select(*LOAD_COLUMNS)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(loads_path))
