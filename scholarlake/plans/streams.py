@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from scholarlake.operators.refine import clean_papers
 from scholarlake.operators.storage import read_raw, store_raw
 from scholarlake.plans.common import raw_papers, table
-from scholarlake.schemas import MESSAGES
 from scholarlake.session import new_work_dir, stream_glob, use_utc
+from scholarlake.sources import messages
 from scholarlake.streaming import decode, ingest, publish, stats
 
 
 def raw_message_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """``paper_messages`` as a file stream, a bounded number of files per trigger."""
     use_utc(spark)
-    return (spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(stream_glob(root, "paper_messages")))
+    return messages.file_messages(spark, stream_glob(root, "paper_messages"), max_files_per_trigger)
 
 
 def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:

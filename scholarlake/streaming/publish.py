@@ -63,6 +63,23 @@ def write_messages(envelopes: DataFrame, sink: str, fmt: str = "text", options:
         envelopes.select("value").write.mode("append").text(sink)
 
 
+def publish_on_interval(spark, make_batch, sink: str, checkpoint: str, interval: str = "1 hour",
+                        fmt: str = "text", options: dict | None = None):
+    """Run a publishing job once per ``interval`` as a streaming query.
+
+    A rate source ticks the query; each micro-batch calls ``make_batch()``
+    for a fresh batch of envelopes and writes it to the sink. Returns the
+    running query; stop it to end publishing.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def on_tick(tick: DataFrame, epoch: int) -> None:
+        write_messages(make_batch(), sink, fmt, options)
+
+    return (ticks.writeStream.foreachBatch(on_tick).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval).start())
+
+
 def read_published(spark, sink: str) -> DataFrame:
     """Rows in a text sink, with domain and paper id read from each envelope."""
     text = spark.read.text(sink)

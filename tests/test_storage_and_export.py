@@ -174,3 +174,11 @@ def test_latest_per_category_ranks(spark):
     ], "arxiv_id string, categories array<string>, published_date timestamp")
     got = [(r["category"], r["rank"], r["arxiv_id"]) for r in feeds.latest_per_category(papers, ["c1", "c2"], 2).collect()]
     assert got == [("c1", 1, "a"), ("c1", 2, "b"), ("c2", 1, "a")]
+
+
+def test_raw_table_scan_casts_to_the_raw_schema(spark, tmp_dir):
+    from scholarlake.schemas import RAW
+    from scholarlake.sources.tables import raw_table_scan
+    path = os.path.join(tmp_dir, "raw")
+    raw_df(spark, [raw_row("a", 2020, ["A"], ["x"])]).write.parquet(path)
+    assert raw_table_scan(spark, path).schema == RAW

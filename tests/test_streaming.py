@@ -135,3 +135,21 @@ def test_consumer_totals_count_each_message_once(spark, parts):
     assert t["messages_received"] + t["errors"] + classified.filter("status = 'empty'").count() == distinct
     assert t["papers_inserted"] + t["papers_skipped"] == t["messages_received"] + classified.filter(
         "status = 'empty'").count()
+
+
+def test_interval_publishing_writes_each_tick(spark, sf001, tmp_path):
+    import datetime as dt
+    from scholarlake.operators.refine import clean_papers
+    papers = clean_papers(spark.read.parquet(os.path.join(sf001, "papers_raw.parquet")), extra=["raw_json"])
+    sink = str(tmp_path / "sink")
+
+    def batch():
+        return publish.publish_batch(papers, ["cs.LG"], 5, "s1", dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
+
+    q = publish.publish_on_interval(spark, batch, sink, str(tmp_path / "ck"), interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = publish.read_published(spark, sink)
+    assert got.count() >= 5 and got.select("domain").distinct().first()[0] == "cs.LG"
