@@ -12,6 +12,8 @@ from scholarlake.functions.dates import parse_landing_timestamp
 from scholarlake.operators.refine import now_literal
 
 DEFAULT_CATEGORIES = ["cs.AI", "cs.LG", "cs.CV", "cs.CL", "stat.ML"]
+# Columns that describe the feed fetch rather than the entry.
+FETCH_COLUMNS = ["feed_category", "fetched_at"]
 
 _S = T.StringType()
 _TERM = T.StructType([T.StructField("_term", _S), T.StructField("_scheme", _S)])
@@ -64,9 +66,10 @@ def feed_entries_to_papers(entries: DataFrame, now: dt.datetime | None = None) -
 
     The id is the text after the last '/' of the entry URL, the summary is
     the abstract, the PDF link is the first link titled 'pdf', and the whole
-    entry is kept as JSON.
+    entry (its own fields, nulls included, not the fetch's category and
+    time) is kept as JSON.
     """
-    entry_cols = [c for c in entries.columns]
+    entry_cols = [c for c in entries.columns if c not in FETCH_COLUMNS]
     pdf = F.filter("links", lambda lk: lk["title"] == "pdf")
     return entries.select(
         "feed_category", "fetched_at",
@@ -79,7 +82,7 @@ def feed_entries_to_papers(entries: DataFrame, now: dt.datetime | None = None) -
         parse_landing_timestamp(F.col("published")).alias("published_date"),
         parse_landing_timestamp(F.col("updated")).alias("updated_date"),
         F.get(pdf, 0)["href"].alias("pdf_url"),
-        F.to_json(F.struct(*entry_cols)).alias("raw_json"),
+        F.to_json(F.struct(*entry_cols), {"ignoreNullFields": "false"}).alias("raw_json"),
         now_literal(now).alias("ingested_at"),
     )
 
