@@ -80,3 +80,19 @@ def test_clusters_cover_usable_vectors(vectors):
     usable = similarity.usable_vectors(vectors).count()
     assert out.count() == usable
     assert out.agg(F.countDistinct("cluster")).first()[0] <= 5
+
+
+def test_recommendations_are_new_collaborators(spark):
+    from scholarlake.operators import graph
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    papers = clean_papers(spark.read.parquet(os.path.join(root, "papers_raw.parquet")))
+    adjacency = graph.mirrored(graph.author_coauthor_edges(graph.coauthor_pairs(papers)))
+    recs = ml.collaborator_recommendations(adjacency, k=2, light_degree=4)
+    rows = recs.collect()
+    existing = {(r["author"], r["neighbor"]) for r in adjacency.collect()}
+    assert rows and all((r["author"], r["recommended"]) not in existing for r in rows)
+    assert all(r["author"] != r["recommended"] for r in rows)
+    per_author = {}
+    for r in rows:
+        per_author.setdefault(r["author"], []).append(r["rank"])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 2 for v in per_author.values())
