@@ -60,6 +60,14 @@ def duplicate_flags(landing: DataFrame, key: str = "arxiv_id", order: str = "rec
             .withColumn("_dup", F.col(order) > F.col("_first")).drop("_k", "_b", "_first"))
 
 
+def duplicate_counts(landing: DataFrame, key: str = "arxiv_id") -> DataFrame:
+    """Per batch, occurrences of a key after its first: (rows per key - 1)
+    summed. Two hash aggregates, so a hot key is combined map-side; null
+    keys form one group, so null equals null."""
+    per_key = landing.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy("batch_id").agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicate_records"))
+
+
 def first_n(df: DataFrame, n: int, group: str, order: str, value: Column, name: str) -> DataFrame:
     """Per group, the first ``n`` values of ``value`` in ``order``, as a list."""
     w = Window.partitionBy(group).orderBy(order)
@@ -72,7 +80,7 @@ def first_n(df: DataFrame, n: int, group: str, order: str, value: Column, name:
 def duplicate_records(landing: DataFrame, sample: int = 5) -> DataFrame:
     """Per batch: occurrences of an id after its first, and the first ``sample`` of them."""
     flagged = duplicate_flags(landing)
-    counts = flagged.groupBy("batch_id").agg(F.count_if("_dup").alias("duplicate_records"))
+    counts = duplicate_counts(landing)
     samples = first_n(flagged.filter("_dup"), sample, "batch_id", "record_seq", F.col("arxiv_id"), "sample_ids")
     return (counts.join(samples, "batch_id", "left")
             .select("batch_id", "duplicate_records",
@@ -94,7 +102,7 @@ def quality_metrics(landing: DataFrame) -> DataFrame:
     verdicts = quality_verdicts(landing)
     counts = verdicts.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("total_records"), F.count_if("valid").alias("valid_records"))
-    dups = duplicate_flags(landing).groupBy("batch_id").agg(F.count_if("_dup").alias("duplicate_records"))
+    dups = duplicate_counts(landing)
     rate = percent(F.col("valid_records"), F.col("total_records"))
     return (counts.join(dups, "batch_id", "left")
             .select("batch_id", "total_records", "valid_records",
