@@ -1,4 +1,4 @@
-"""Small hand-built tables in the stored shapes."""
+"""Small hand-built tables in the stored shapes; every row is made up for the tests."""
 
 from __future__ import annotations
 

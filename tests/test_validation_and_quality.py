@@ -13,6 +13,7 @@ LANDING = ("record_seq bigint, batch_id string, arxiv_id string, title string, a
 
 
 def rec(seq, batch="B", **changes):
+    # A made-up landing record; tests change one field at a time.
     row = {"record_seq": seq, "batch_id": batch, "arxiv_id": f"2401.{seq:05d}v1", "title": "A title",
            "abstract": "An abstract text", "authors": ["Ann"], "categories": ["cs.LG"],
            "primary_category": "cs.LG", "published_date": "2024-01-02T03:04:05Z",
