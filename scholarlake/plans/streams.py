@@ -56,24 +56,30 @@ def with_value(spark: SparkSession, root: str) -> DataFrame:
     return decode.decode_messages(message_stream(spark, root), keep_value=True)
 
 
-def _ingest(spark: SparkSession, root: str, work: str) -> None:
-    """Load the message stream into a copy of the raw table under ``work``."""
-    store_raw(raw_papers(spark, root), f"{work}/raw")
-    q = ingest.start_ingest(spark, with_value(spark, root), f"{work}/raw", f"{work}/state",
-                            f"{work}/checkpoint")
+def _ingest(spark: SparkSession, root: str, work: str, raw_table: str | None) -> str:
+    """Load the message stream into the raw table; returns the table's path.
+
+    A named batch-partitioned table is loaded in place; without one, the
+    stored ``papers_raw`` is copied into the run's work folder first.
+    """
+    target = raw_table
+    if target is None:
+        target = f"{work}/raw"
+        store_raw(raw_papers(spark, root), target)
+    q = ingest.start_ingest(spark, with_value(spark, root), target, f"{work}/state", f"{work}/checkpoint")
     _run(q)
+    return target
 
 
-def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The raw table after loading the whole message stream into a copy of it."""
+def stream_ingest(spark: SparkSession, root: str, raw_table: str | None = None) -> DataFrame:
+    """The raw table after loading the whole message stream."""
     work = new_work_dir(spark, "stream-ingest")
-    _ingest(spark, root, work)
-    return read_raw(spark, f"{work}/raw").orderBy("batch_id", "arxiv_id")
+    return read_raw(spark, _ingest(spark, root, work, raw_table)).orderBy("batch_id", "arxiv_id")
 
 
 def stream_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-ingest")
-    _ingest(spark, root, work)
+    _ingest(spark, root, work, None)
     return ingest.read_dead_letters(spark, f"{work}/state").orderBy(*decode.MESSAGE_KEY)
 
 

@@ -182,3 +182,16 @@ def test_raw_table_scan_casts_to_the_raw_schema(spark, tmp_dir):
     path = os.path.join(tmp_dir, "raw")
     raw_df(spark, [raw_row("a", 2020, ["A"], ["x"])]).write.parquet(path)
     assert raw_table_scan(spark, path).schema == RAW
+
+
+def test_harvest_load_in_place_is_idempotent(spark, sf001, tmp_dir):
+    table = os.path.join(tmp_dir, "raw")
+    storage.store_raw(spark.read.parquet(os.path.join(sf001, "papers_raw.parquet")), table)
+    untouched = file_digests(table)
+    first = ingest.load_harvest_batches(spark, sf001, raw_table=table).collect()
+    rows1 = sorted(tuple(r) for r in storage.read_raw(spark, table).collect())
+    second = ingest.load_harvest_batches(spark, sf001, raw_table=table).collect()
+    rows2 = sorted(tuple(r) for r in storage.read_raw(spark, table).collect())
+    assert rows1 == rows2 and first == second
+    after = file_digests(table)
+    assert all(after.get(k) == v for k, v in untouched.items())
