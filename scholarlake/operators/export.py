@@ -93,7 +93,7 @@ def write_csv_dump(raw: DataFrame, path: str) -> None:
     render_csv_text(raw).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_dump(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def csv_dump_scan(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a CSV dump with every column a string; values may span lines."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (columns or RAW_COLUMNS)])
     return (spark.read.options(**CSV_OPTIONS).option("nullValue", CSV_NULL_TOKEN)

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.text import char_length_or_zero, size_or_zero, trim_spaces
+from scholarlake.functions.dates import parse_landing_timestamp
+from scholarlake.functions.text import char_length_or_zero, size_or_zero, strip_ws, trim_spaces
 
 LINEAGE_COLUMNS = ["_ingestion_timestamp", "_source_system", "_record_hash"]
 
@@ -65,12 +66,20 @@ def dedupe_papers(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.groupBy("arxiv_id").agg(*[F.min_by(c, order).alias(c) for c in cols])
 
 
+def clean_text(df: DataFrame, columns: list[str], whitespace: bool = False) -> DataFrame:
+    """Trim text columns: U+0020 spaces only, or all Unicode whitespace."""
+    trim = strip_ws if whitespace else trim_spaces
+    return df.withColumns({c: trim(F.col(c)) for c in columns})
+
+
+def parse_dates(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Text date columns to timestamps; text that does not parse becomes null."""
+    return df.withColumns({c: parse_landing_timestamp(F.col(c)) for c in columns})
+
+
 def derive_metrics(df: DataFrame) -> DataFrame:
     """Trim title and abstract (spaces only) and add year, lengths and sizes."""
-    return df.withColumns({
-        "title": trim_spaces(F.col("title")),
-        "abstract": trim_spaces(F.col("abstract")),
-    }).withColumns({
+    return clean_text(df, ["title", "abstract"]).withColumns({
         "publication_year": F.year("published_date").cast("int"),
         "title_length": char_length_or_zero(F.col("title")),
         "abstract_length": char_length_or_zero(F.col("abstract")),

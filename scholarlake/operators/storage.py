@@ -43,6 +43,27 @@ def overwrite_table(df: DataFrame, path: str, order: list | None = None,
     return back.orderBy(*order) if order else back
 
 
+def layer_overwrite(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the named layer table below ``root``; a rerun leaves one copy."""
+    return overwrite_table(df, f"{root.rstrip('/')}/{name}")
+
+
+def batch_stamp(papers: DataFrame, batch_id: str, ingestion_date) -> DataFrame:
+    """Give every row of one load the same batch id and ingestion date."""
+    return papers.withColumns({"batch_id": F.lit(batch_id), "ingestion_date": F.lit(ingestion_date).cast("date")})
+
+
+def load_summary(attempted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per batch: rows handed to a load (repeats counted), those whose key is
+    stored afterwards, and the difference."""
+    keys = stored.select("batch_id", "arxiv_id").distinct().withColumn("_stored", F.lit(True))
+    report = (attempted.join(keys, ["batch_id", "arxiv_id"], "left")
+              .groupBy("batch_id")
+              .agg(F.min("ingestion_date").alias("ingestion_date"),
+                   F.count(F.lit(1)).alias("total"), F.count("_stored").alias("inserted")))
+    return report.withColumn("failed", F.col("total") - F.col("inserted")).orderBy("batch_id")
+
+
 def store_raw(raw: DataFrame, path: str) -> DataFrame:
     """Write a raw table partitioned by ``batch_id`` and return it read back."""
     by_partition(raw.select(*RAW_COLUMNS), ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(path)

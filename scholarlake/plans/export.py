@@ -27,7 +27,7 @@ def export_summary(spark: SparkSession, root: str, output_dir: str | None = None
 def csv_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "csv-dump")
     export.write_csv_dump(raw_papers(spark, root), out)
-    return export.read_csv_dump(spark, out).orderBy("batch_id", "arxiv_id")
+    return export.csv_dump_scan(spark, out).orderBy("batch_id", "arxiv_id")
 
 
 def parse_list_columns(spark: SparkSession, root: str) -> DataFrame:

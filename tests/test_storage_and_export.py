@@ -62,7 +62,7 @@ def test_csv_round_trip_is_exact(spark, tmp_dir):
     raw = raw_df(spark, odd_rows()[:20])
     path = os.path.join(tmp_dir, "dump")
     export.write_csv_dump(raw, path)
-    back = export.read_csv_dump(spark, path)
+    back = export.csv_dump_scan(spark, path)
     expected = export.render_csv_text(raw)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     lists = export.parse_list_columns(back.select("arxiv_id", "authors"), ["authors"])
