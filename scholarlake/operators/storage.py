@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarlake.schemas import RAW_COLUMNS
+from scholarlake.session import remove_own_folder
 
 
 def by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -108,6 +109,7 @@ def upsert_batches(spark: SparkSession, table: str, incoming: DataFrame, staging
     by_partition(merged, ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(staging)
     (spark.read.parquet(staging).select(*RAW_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
+    remove_own_folder(spark, staging)
     return read_raw(spark, table)
 
 

@@ -39,6 +39,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/scholarlake/{label}-{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created in this run.
+
+    Only for folders the caller made itself (a fresh uuid-named staging
+    folder); never for a path that came from an argument or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from scholarlake.operators.storage import by_partition, read_raw, upsert_batches
 from scholarlake.operators.validation import REASONS, check_papers
 from scholarlake.schemas import PAPER_FIELDS, RAW_COLUMNS
+from scholarlake.session import remove_own_folder
 from scholarlake.streaming.decode import MESSAGE_KEY
 
 LOAD_COLUMNS = [*RAW_COLUMNS, "msg_time", "msg_partition", "msg_offset", "first_seen"]
@@ -97,6 +98,7 @@ def merge_micro_batch(spark: SparkSession, decoded: DataFrame, table: str, loads
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(loads_path))
         upsert_batches(spark, table, merged.select(*RAW_COLUMNS), work)
+        remove_own_folder(spark, stage)
     finally:
         classified.unpersist()
 
