@@ -153,3 +153,30 @@ def test_interval_publishing_writes_each_tick(spark, sf001, tmp_path):
         q.stop()
     got = publish.read_published(spark, sink)
     assert got.count() >= 5 and got.select("domain").distinct().first()[0] == "cs.LG"
+
+
+def test_failure_mid_batch_then_restart(spark, sf001, parts, tmp_path, monkeypatch):
+    raw = spark.read.parquet(os.path.join(sf001, "papers_raw.parquet"))
+    clean_run, failed_run = str(tmp_path / "clean"), str(tmp_path / "failed")
+    for base in (clean_run, failed_run):
+        store_raw(raw, f"{base}/raw")
+        publish_files(parts, f"{base}/landing", 3)
+    run_ingest(spark, f"{clean_run}/landing", f"{clean_run}/raw", f"{clean_run}/state")
+
+    real_upsert = ingest.upsert_batches
+    calls = {"n": 0}
+
+    def failing_upsert(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated loss of the job after the loads were written")
+        return real_upsert(*args, **kwargs)
+
+    monkeypatch.setattr(ingest, "upsert_batches", failing_upsert)
+    q = ingest.start_ingest(spark, stream_from(spark, f"{failed_run}/landing"), f"{failed_run}/raw",
+                            f"{failed_run}/state", f"{failed_run}/state/checkpoint")
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    monkeypatch.setattr(ingest, "upsert_batches", real_upsert)
+    run_ingest(spark, f"{failed_run}/landing", f"{failed_run}/raw", f"{failed_run}/state")
+    assert rows_of(read_raw(spark, f"{failed_run}/raw")) == rows_of(read_raw(spark, f"{clean_run}/raw"))
