@@ -154,3 +154,12 @@ def test_topic_model_shape(spark, sf001):
         by_topic.setdefault(r["topic"], []).append(r["weight"])
     assert sorted(by_topic) == [0, 1, 2, 3]
     assert all(w == sorted(w, reverse=True) for w in by_topic.values())
+
+
+def test_build_layers_rerun_replaces(spark, sf001, tmp_dir):
+    first = {r[0]: r[1] for r in layers.build_layers(spark, sf001, now=NOW, out=tmp_dir).collect()}
+    second = {r[0]: r[1] for r in layers.build_layers(spark, sf001, now=NOW, out=tmp_dir).collect()}
+    assert first == second
+    assert spark.read.parquet(os.path.join(tmp_dir, "silver")).count() == first["silver"]
+    assert set(first) == {"bronze", "silver", "papers_per_year", "papers_per_category", "top_authors",
+                          "research_trends", "author_coauthor_edges", "author_network_summary", "category_trends"}
