@@ -65,9 +65,15 @@ def load_summary(attempted: DataFrame, stored: DataFrame) -> DataFrame:
     return report.withColumn("failed", F.col("total") - F.col("inserted")).orderBy("batch_id")
 
 
+def raw_layout(raw: DataFrame) -> DataFrame:
+    """Raw rows laid out for a batch-partitioned write, sorted by id within
+    each file so Parquet min/max statistics let id lookups skip row groups."""
+    return by_partition(raw.select(*RAW_COLUMNS), ["batch_id"]).sortWithinPartitions("batch_id", "arxiv_id")
+
+
 def store_raw(raw: DataFrame, path: str) -> DataFrame:
     """Write a raw table partitioned by ``batch_id`` and return it read back."""
-    by_partition(raw.select(*RAW_COLUMNS), ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    raw_layout(raw).write.mode("overwrite").partitionBy("batch_id").parquet(path)
     return read_raw(raw.sparkSession, path)
 
 
@@ -106,7 +112,7 @@ def upsert_batches(spark: SparkSession, table: str, incoming: DataFrame, staging
     stored = read_raw(spark, table)
     merged = merge_batches(stored, incoming.select(*RAW_COLUMNS))
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
-    by_partition(merged, ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(staging)
+    raw_layout(merged).write.mode("overwrite").partitionBy("batch_id").parquet(staging)
     (spark.read.parquet(staging).select(*RAW_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
     remove_own_folder(spark, staging)
