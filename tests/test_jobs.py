@@ -163,3 +163,38 @@ def test_build_layers_rerun_replaces(spark, sf001, tmp_dir):
     assert spark.read.parquet(os.path.join(tmp_dir, "silver")).count() == first["silver"]
     assert set(first) == {"bronze", "silver", "papers_per_year", "papers_per_category", "top_authors",
                           "research_trends", "author_coauthor_edges", "author_network_summary", "category_trends"}
+
+
+def _iso(v):
+    if v is None:
+        return None
+    return v.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f") + "+00:00"
+
+
+def test_envelopes_are_exact(spark, sf001):
+    raw = spark.read.parquet(os.path.join(sf001, "papers_raw.parquet"))
+    got = streams.encode_envelopes(spark, sf001, session_id="s9", now=NOW).collect()
+    label = "BATCH-20250203-040506-s9"
+    fields = ["arxiv_id", "title", "abstract", "authors", "categories", "primary_category", "published_date",
+              "updated_date", "pdf_url", "raw_json", "ingested_at"]
+    expected = []
+    for r in raw.collect():
+        r = r.asDict()
+        if r["published_date"] is not None and r["published_date"].tzinfo is None:
+            r = {k: (v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) else v) for k, v in r.items()}
+        paper = {f: (_iso(r[f]) if f.endswith(("_date", "_at")) else r[f]) for f in fields}
+        expected.append({"batch_id": label, "session_id": "s9", "domain": r["primary_category"],
+                         "timestamp": "2025-02-03T04:05:06.000000+00:00", "paper": paper})
+    assert all(g["batch_id"] == label for g in got)
+    key = lambda e: json.dumps(e, sort_keys=True)
+    assert sorted(map(key, (json.loads(g["value"]) for g in got))) == sorted(map(key, expected))
+
+
+def test_publish_newest_per_domain(spark, sf001):
+    papers = clean_papers(spark.read.parquet(os.path.join(sf001, "papers_raw.parquet"))).collect()
+    got = streams.stream_publish(spark, sf001, domains=["cs.LG", "math.CO"], max_papers=7, now=NOW).collect()
+    for domain in ["cs.LG", "math.CO"]:
+        hits = [p for p in papers if p["categories"] and domain in p["categories"]]
+        hits.sort(key=lambda p: (p["published_date"] is None,
+                                 -(p["published_date"].timestamp() if p["published_date"] else 0), p["arxiv_id"]))
+        assert sorted(r["arxiv_id"] for r in got if r["domain"] == domain) == sorted(p["arxiv_id"] for p in hits[:7])
