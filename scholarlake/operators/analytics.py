@@ -253,3 +253,26 @@ def author_profiles(clean: DataFrame, network: DataFrame) -> DataFrame:
             .select("author", "papers", F.col("first_year").cast("int"), F.col("last_year").cast("int"),
                     "main_category", F.coalesce("coauthors", F.lit(0)).cast("long").alias("coauthors"))
             .orderBy("author"))
+
+
+VERSION_SUFFIX = r"v(\d+)$"
+
+
+def paper_versions(clean: DataFrame) -> DataFrame:
+    """Versions of each paper: ids that differ only in their ``vN`` suffix.
+
+    Per base id (the id without the suffix): the number of distinct
+    versions, the sorted version ids, the latest version (highest N) and
+    the first and last publication times over the versions. Ids without a
+    suffix are their own base with version 0.
+    """
+    number = F.coalesce(F.regexp_extract("arxiv_id", VERSION_SUFFIX, 1).try_cast("int"), F.lit(0))
+    base = F.regexp_replace("arxiv_id", VERSION_SUFFIX, "")
+    versions = clean.select(base.alias("base_id"), "arxiv_id", number.alias("_n"), "published_date")
+    return (versions.groupBy("base_id")
+            .agg(F.count(F.lit(1)).alias("version_count"),
+                 F.sort_array(F.collect_list("arxiv_id")).alias("version_ids"),
+                 F.max_by("arxiv_id", F.struct("_n", "arxiv_id")).alias("latest_version"),
+                 F.min("published_date").alias("first_published"),
+                 F.max("published_date").alias("last_published"))
+            .orderBy("base_id"))

@@ -148,3 +148,7 @@ def author_network_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def author_adjacency(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_adjacency(graph.author_coauthor_edges(graph.coauthor_pairs(clean(spark, root))))
+
+
+def paper_versions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.paper_versions(clean(spark, root))
