@@ -121,7 +121,8 @@ def _score_tasks(threshold: float, keep: int | None):
 
 
 def blocked_pairs(rows: DataFrame, threshold: float, block_rows: int = 2048,
-                  keep_per_task: int | None = None, tasks: int | None = None) -> DataFrame:
+                  keep_per_task: int | None = None, tasks: int | None = None,
+                  single_group: bool = False) -> DataFrame:
     """Pairs of rows of the same ``_group`` whose cosine exceeds ``threshold``.
 
     ``rows`` holds (_group, arxiv_id, embedding). A group of n rows is cut
@@ -131,12 +132,16 @@ def blocked_pairs(rows: DataFrame, threshold: float, block_rows: int = 2048,
     the session's shuffle partitions); every sub-block pair of a larger
     group is a task of its own, so no task holds more than two blocks of it.
     ``keep_per_task`` keeps only that many best pairs per task, which is
-    exact for a global top-k of that size.
+    exact for a global top-k of that size. With ``single_group`` the row
+    count is a scalar subquery rather than a join on the group key.
     """
     tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+    if single_group:
+        sized = rows.withColumn("_n", rows.select(F.count(F.lit(1))).scalar())
+    else:
+        sized = rows.join(rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")), "_group")
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")
-    tagged = (rows.join(sizes, "_group")
+    tagged = (sized
               .withColumn("_blocks", blocks)
               .withColumn("_sub", F.pmod(F.xxhash64("arxiv_id"), F.col("_blocks")).cast("int"))
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
@@ -153,7 +158,7 @@ def similar_pairs(vectors: DataFrame, threshold: float = 0.8, k: int | None = 10
     """Exact pairs with cosine above ``threshold``; the ``k`` most similar when
     ``k`` is given (ties by the two ids)."""
     rows = usable_vectors(vectors).select(F.lit(0).alias("_group"), "arxiv_id", "embedding")
-    pairs = blocked_pairs(rows, threshold, block_rows, keep_per_task=k)
+    pairs = blocked_pairs(rows, threshold, block_rows, keep_per_task=k, single_group=True)
     ordered = pairs.orderBy(F.desc("similarity"), "arxiv_id_1", "arxiv_id_2")
     return ordered.limit(k) if k is not None else ordered
 
