@@ -11,32 +11,33 @@ from scholarlake.plans.common import clean
 from scholarlake.session import new_work_dir
 
 
-def _gold(df: DataFrame, spark: SparkSession, name: str, order: list) -> DataFrame:
-    return overwrite_table(df, f"{new_work_dir(spark, 'gold')}/{name}", order=order)
+def _gold(df: DataFrame, spark: SparkSession, name: str, order: list, out: str | None = None) -> DataFrame:
+    """Write a gold table below ``out`` (replacing it) or a fresh shared folder."""
+    return overwrite_table(df, f"{out or new_work_dir(spark, 'gold')}/{name}", order=order)
 
 
-def papers_per_year(spark: SparkSession, root: str) -> DataFrame:
+def papers_per_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _gold(analytics.papers_per_year(clean(spark, root)), spark, "papers_per_year",
-                 [F.asc_nulls_first("publication_year")])
+                 [F.asc_nulls_first("publication_year")], out)
 
 
-def papers_per_category(spark: SparkSession, root: str) -> DataFrame:
+def papers_per_category(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _gold(analytics.papers_per_category(clean(spark, root)), spark, "papers_per_category",
-                 [F.desc("num_papers"), "category"])
+                 [F.desc("num_papers"), "category"], out)
 
 
 def categories_distribution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.categories_distribution(clean(spark, root))
 
 
-def category_trends(spark: SparkSession, root: str) -> DataFrame:
+def category_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _gold(analytics.category_trends(clean(spark, root)), spark, "category_trends",
-                 ["category", F.asc_nulls_first("publication_year")])
+                 ["category", F.asc_nulls_first("publication_year")], out)
 
 
-def research_trends(spark: SparkSession, root: str) -> DataFrame:
+def research_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     trends = analytics.research_trends(analytics.category_trends(clean(spark, root)))
-    return _gold(trends, spark, "research_trends", ["category", F.asc_nulls_first("publication_year")])
+    return _gold(trends, spark, "research_trends", ["category", F.asc_nulls_first("publication_year")], out)
 
 
 def papers_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -51,9 +52,9 @@ def abstract_statistics(spark: SparkSession, root: str) -> DataFrame:
     return analytics.abstract_statistics(clean(spark, root))
 
 
-def top_authors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_authors(spark: SparkSession, root: str, k: int = 5, out: str | None = None) -> DataFrame:
     return _gold(analytics.top_authors(clean(spark, root), k), spark, "top_authors",
-                 [F.desc("num_papers"), "author"])
+                 [F.desc("num_papers"), "author"], out)
 
 
 def top_authors_distinct(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
