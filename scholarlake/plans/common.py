@@ -20,5 +20,6 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table ``<root>/<name>.parquet``, read with the session in UTC."""
     use_utc(spark)
     return read_table(spark, root, name)

@@ -10,19 +10,23 @@ from scholarlake.plans.common import raw_papers
 
 
 def by_primary_category(spark: SparkSession, root: str, category: str = "cs.LG", limit: int = 20) -> DataFrame:
+    """One page of raw rows whose primary category equals ``category``."""
     return lookup.by_primary_category(raw_papers(spark, root), category, limit)
 
 
 def by_any_category(spark: SparkSession, root: str, category: str = "cs.LG", limit: int = 20) -> DataFrame:
+    """One page of raw rows listing ``category`` anywhere in their categories."""
     return lookup.by_any_category(raw_papers(spark, root), category, limit)
 
 
 def search_papers(spark: SparkSession, root: str, q: str = "learning", limit: int = 10) -> DataFrame:
+    """One page of raw rows whose title or abstract contains ``q``, ignoring case."""
     return lookup.search_papers(raw_papers(spark, root), q, limit)
 
 
 def list_papers(spark: SparkSession, root: str, limit: int = 10, offset: int = 0,
                 category: str | None = None) -> DataFrame:
+    """One stable page of raw rows, optionally for one primary category."""
     return lookup.list_papers(raw_papers(spark, root), limit, offset, category)
 
 
@@ -39,20 +43,25 @@ def paper_by_id(spark: SparkSession, root: str, arxiv_id: str | None = None) ->
 
 
 def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows, primary categories, latest load date and number of loads."""
     return lookup.corpus_stats(raw_papers(spark, root))
 
 
 def primary_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per primary category."""
     return lookup.primary_category_counts(raw_papers(spark, root))
 
 
 def batch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each load batch with its date, row count and sorted paper ids."""
     return lookup.batch_history(raw_papers(spark, root))
 
 
 def freshness_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: publication-to-load lag and rows loaded after the batch date."""
     return lookup.freshness_by_batch(raw_papers(spark, root))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness, length, size and date ranges of the raw table, long form."""
     return lookup.column_profile(raw_papers(spark, root))

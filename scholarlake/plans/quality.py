@@ -13,10 +13,12 @@ from scholarlake.session import new_work_dir
 
 
 def harvested(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ``harvested_papers`` landing table."""
     return table(spark, root, "harvested_papers")
 
 
 def validate_papers(spark: SparkSession, root: str, on_invalid: str = "drop") -> DataFrame:
+    """Landing records that pass strict validation, typed and normalised."""
     return validation.validate_papers(harvested(spark, root), on_invalid).orderBy("record_seq")
 
 
@@ -28,35 +30,43 @@ def validation_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Strictly valid records that also meet the id, title and abstract length limits."""
     return validation.validate_lengths(harvested(spark, root)).orderBy("record_seq")
 
 
 def validation_dropout(spark: SparkSession, root: str, threshold: float = 15.0) -> DataFrame:
+    """Per batch: records dropped by strict validation, flagged above ``threshold`` percent."""
     return validation.validation_dropout(harvested(spark, root), threshold)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: the lenient check's verdict, first failure wins."""
     return quality.quality_verdicts(harvested(spark, root)).orderBy("record_seq")
 
 
 def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: counters, validation rate and quality level under the lenient check."""
     return quality.quality_metrics(harvested(spark, root))
 
 
 def quality_field_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: rejected records by issue kind and field."""
     return quality.quality_field_issues(harvested(spark, root))
 
 
 def quality_error_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: rejected records by error message."""
     return quality.quality_error_counts(harvested(spark, root))
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: repeated ids, how many and the first five."""
     return quality.duplicate_records(harvested(spark, root))
 
 
 def quality_alerts(spark: SparkSession, root: str, critical: float = 80, warning: float = 95,
                    max_duplicates: int = 5) -> DataFrame:
+    """At most one threshold alert per batch."""
     return quality.quality_alerts(quality.quality_metrics(harvested(spark, root)), critical, warning,
                                   max_duplicates)
 
@@ -68,8 +78,10 @@ def quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch: valid percentage less duplicate and format penalties, in 0..1, and health."""
     return quality.quality_score(harvested(spark, root))
 
 
 def normalize_null_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Landing records with textual null tokens turned into nulls."""
     return normalize_tokens(harvested(spark, root)).orderBy(F.col("record_seq"))

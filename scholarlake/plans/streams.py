@@ -46,6 +46,7 @@ def _decoded_table(spark: SparkSession, root: str, work: str) -> DataFrame:
 
 
 def stream_decode(spark: SparkSession, root: str) -> DataFrame:
+    """The message stream decoded, one row per distinct message, written by a file sink."""
     work = new_work_dir(spark, "decode")
     return _decoded_table(spark, root, work).orderBy(*decode.MESSAGE_KEY)
 
@@ -77,6 +78,7 @@ def stream_ingest(spark: SparkSession, root: str, raw_table: str | None = None)
 
 
 def stream_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the stream ingest does not load, with the reason."""
     work = new_work_dir(spark, "stream-ingest")
     _ingest(spark, root, work, None)
     return ingest.read_dead_letters(spark, f"{work}/state").orderBy(*decode.MESSAGE_KEY)
@@ -100,11 +102,13 @@ def _complete(spark: SparkSession, agg: DataFrame, work: str) -> DataFrame:
 
 
 def consumer_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals of the stream consumer after all messages."""
     work = new_work_dir(spark, "consumer-stats")
     return _complete(spark, stats.consumer_totals(_classified(spark, root)), work)
 
 
 def stream_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per producer batch: message counts, valid papers, rate and level on the stream."""
     work = new_work_dir(spark, "stream-quality")
     per_batch = _complete(spark, stats.batch_quality(_classified(spark, root)), work)
     return stats.with_rate(per_batch).orderBy("batch_id")
@@ -122,6 +126,7 @@ def live_domain_counts(spark: SparkSession, root: str, delay: str = "2 hours") -
 
 def encode_envelopes(spark: SparkSession, root: str, session_id: str = "scholarlake",
                      now: dt.datetime | None = None) -> DataFrame:
+    """One JSON envelope per raw row, stamped with one batch label."""
     now = now or dt.datetime.now(dt.timezone.utc)
     return publish.encode_envelopes(raw_papers(spark, root), session_id, now)
 
@@ -139,13 +144,16 @@ def stream_publish(spark: SparkSession, root: str, domains: list[str] | None = N
 
 
 def producer_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per producer batch: sent and failed messages, domains and status."""
     return publish.producer_stats(table(spark, root, "send_log"))
 
 
 def topic_peek(spark: SparkSession, root: str) -> DataFrame:
+    """The first three messages of each stream partition, summarised."""
     return publish.topic_peek(table(spark, root, "paper_messages"))
 
 
 def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per producer batch: papers sent, delivered, missing and unexpected."""
     messages = decode.distinct_messages(table(spark, root, "paper_messages"))
     return publish.delivery_reconciliation(table(spark, root, "send_log"), decode.decode_messages(messages))
