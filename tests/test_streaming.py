@@ -148,7 +148,11 @@ def test_interval_publishing_writes_each_tick(spark, sf001, tmp_path):
 
     q = publish.publish_on_interval(spark, batch, sink, str(tmp_path / "ck"), interval="1 second")
     try:
-        q.processAllAvailable()
+        # A rate source always has a next tick, so wait a bounded time.
+        for _ in range(60):
+            if q.lastProgress is not None and q.lastProgress.get("batchId", -1) >= 0:
+                break
+            q.awaitTermination(1)
     finally:
         q.stop()
     got = publish.read_published(spark, sink)
