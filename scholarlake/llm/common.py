@@ -53,3 +53,18 @@ def sample_per_label(rows: DataFrame, id_col: str, label: str, per_label: int) -
     for value, n in counts.items():
         keep = keep | ((F.col(label) == F.lit(value)) & (share < per_label / n))
     return rows.filter(keep)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
+                    per_label: int) -> tuple[DataFrame, dict[int, float]]:
+    """(id, text, label) of about ``per_label`` rows of each 0/1 label, and the weight that restores its share.
+
+    Rows without a label or an id do not count. Only ids of the sample, whose
+    number is bounded, are broadcast.
+    """
+    marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .filter(F.col("id").isNotNull() & F.col("label").isin(0, 1)).dropDuplicates(["id"]))
+    counts = {r.label: r["count"] for r in marked.groupBy("label").count().collect()}
+    picked = sample_per_label(marked, "id", "label", per_label)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(picked), "id"), {k: max(1.0, n / per_label) for k, n in counts.items()}
