@@ -10,7 +10,8 @@ document keeps only the known ones with their positions.
    template that makes up a share s of them is retrieved with probability
    1 - (1 - s) ** BANDS: over 0.9999 for a quarter.
 3. A retrieved template is a match when the window contains at least
-   ``CONTAINED`` of its distinct shingles.
+   ``CONTAINED`` of its distinct shingles, unless a better match explains them
+   all: a notice for version 3 is not one for version 2 as well.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,7 +72,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     """One row per document and license found in it.
 
     Columns: id, ``license``, ``containment`` (share of the best notice's
-    shingles) and ``first_word`` (0-based position of the first such match).
+    shingles) and ``first_word`` (0-based position where known words begin in the first
+    window with a match).
     ``templates`` has columns license and notice; it is a reference table that
     fits in memory, and notices of fewer than ``SHINGLE`` words are ignored.
     Null and short texts match nothing. Repeated rows of one id count as one
@@ -97,7 +99,13 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     marked = parts.groupBy("template", "license").agg(*bands("shingle"), F.collect_set("shingle").alias("wanted"))
     retrieved = (windows.select("id", "held", "start", F.explode(keys()).alias("key"))
                  .join(F.broadcast(marked.select("template", "license", "wanted", F.explode(keys()).alias("key"))), "key"))
-    share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
-    return (retrieved.withColumn("containment", share).filter(F.col("containment") >= CONTAINED)
-            .groupBy("id", "license").agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
+    shared = F.array_intersect("held", "wanted")
+    matches = (retrieved.dropDuplicates(["id", "start", "template"]).withColumn("shared", shared)
+               .withColumn("containment", F.size("shared") / F.size("wanted")).filter(F.col("containment") >= CONTAINED)
+               .groupBy("id", "start").agg(F.collect_list(F.struct("license", "containment", "shared")).alias("found")))
+    best = F.filter("found", lambda m: ~F.exists("found", lambda other: (other["containment"] > m["containment"])
+                                                 & (F.size(F.array_except(m["shared"], other["shared"])) == 0)))
+    return (matches.select("id", "start", F.explode(best).alias("match"))
+            .groupBy("id", "match.license").agg(F.max("match.containment").alias("containment"),
+                                                F.min("start").alias("first_word"))
             .withColumnRenamed("id", id_col))
