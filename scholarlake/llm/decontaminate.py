@@ -79,9 +79,14 @@ class WaveletTree:
 
 
 class FMIndex:
-    """Finds number sequences in a text of numbers; 0 is the terminator."""
+    """Finds number sequences in a text of numbers.
+
+    Numbers are stored one higher, which leaves 0 for the end of the text. Only
+    with an end that occurs once do steps back stay right across separators.
+    """
 
     def __init__(self, text: np.ndarray):
+        text = np.append(text + 1, 0)
         order = suffix_array(text)
         self.last = text[order - 1]
         self.tree = WaveletTree(self.last)
@@ -94,7 +99,7 @@ class FMIndex:
         """Suffix range of every row of ``phrases`` (one phrase each, equal lengths)."""
         low = np.zeros(len(phrases), np.int64)
         high = np.full(len(phrases), len(self.last))
-        for symbol in phrases.T[::-1]:
+        for symbol in phrases.T[::-1] + 1:
             known = symbol < len(self.before) - 1
             symbol = np.where(known, symbol, 0)
             low = self.before[symbol] + self.tree.rank(symbol, low)
