@@ -12,14 +12,13 @@ MESSAGE_KEY = ["msg_partition", "msg_offset"]
 ENVELOPE_FIELDS = ["batch_id", "session_id", "domain"]
 
 
-def distinct_messages(messages: DataFrame, delay: str = "7 days") -> DataFrame:
+def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies: one row per (msg_partition, msg_offset).
 
-    Copies are identical rows, so ``msg_time`` is part of the key and the
-    watermark on it bounds the de-duplication state of a stream. On a batch
-    DataFrame the watermark has no effect.
+    A message counts however late it arrives, so a stream keeps the key of
+    every message it has seen in its state.
     """
-    return messages.withWatermark("msg_time", delay).dropDuplicates([*MESSAGE_KEY, "msg_time"])
+    return messages.dropDuplicates(MESSAGE_KEY)
 
 
 def status_of(v: Column) -> Column:

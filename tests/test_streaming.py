@@ -184,3 +184,16 @@ def test_failure_mid_batch_then_restart(spark, sf001, parts, tmp_path, monkeypat
     monkeypatch.setattr(ingest, "upsert_batches", real_upsert)
     run_ingest(spark, f"{failed_run}/landing", f"{failed_run}/raw", f"{failed_run}/state")
     assert rows_of(read_raw(spark, f"{failed_run}/raw")) == rows_of(read_raw(spark, f"{clean_run}/raw"))
+
+
+def test_messages_far_behind_the_newest_are_kept(spark, tmp_dir):
+    """Made-up messages in three files, newest first, one file per trigger."""
+    schema = "msg_partition int, msg_offset long, msg_time timestamp, value string"
+    for offset, day in ((2, "2024-12-01"), (1, "2024-09-01"), (0, "2024-06-01")):
+        row = spark.createDataFrame([(0, offset, day, "{}")], schema.replace("timestamp", "string"))
+        row.withColumn("msg_time", row.msg_time.cast("timestamp")).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/in")
+    query = (decode.distinct_messages(stream).writeStream.format("memory").queryName("late_messages")
+             .option("checkpointLocation", f"{tmp_dir}/state").trigger(availableNow=True).start())
+    assert query.awaitTermination(60)
+    assert sorted(r.msg_offset for r in spark.table("late_messages").collect()) == [0, 1, 2]
