@@ -30,6 +30,17 @@ def text_field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def received_text(text: Column, v: Column, path: str) -> Column:
+    """A field of the JSON ``text`` that was parsed as ``v``, a number exactly as written there.
+
+    Quotes inside JSON strings are escaped, so an unescaped key followed by a
+    number is that field; of a repeated key the last one counts.
+    """
+    name = path.rsplit(".", 1)[-1]
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?\d[0-9.eE+-]*)'), 1)
+    return F.when(is_number(field(v, path)), F.try_element_at(written, F.lit(-1))).otherwise(text_field(v, path))
+
+
 def is_number(v: Column) -> Column:
     kind = F.schema_of_variant(v)
     return F.coalesce(

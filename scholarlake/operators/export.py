@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from scholarlake.functions import json as J
 from scholarlake.functions.dates import date_text, export_text
 from scholarlake.schemas import RAW_COLUMNS
+from scholarlake.session import remove_own_folder
 
 NULL_TOKENS = ["null", "none", ""]  # compared lower-cased, untrimmed
 
@@ -48,9 +49,17 @@ def flatten_for_export(df: DataFrame) -> DataFrame:
 
 def export_parquet(df: DataFrame, path: str, chunk_size: int = 400) -> DataFrame:
     """Write flat text rows as Parquet files of at most ``chunk_size`` rows and
-    return what the folder holds. An empty table writes no data rows."""
-    flatten_for_export(df).write.mode("overwrite").option("maxRecordsPerFile", chunk_size).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return what the folder holds. An empty table leaves no data file."""
+    flat = flatten_for_export(df)
+    flat.write.mode("overwrite").option("maxRecordsPerFile", chunk_size).parquet(path)
+    reader = df.sparkSession.read.schema(flat.schema)
+    written = reader.parquet(path)
+    if written.isEmpty():
+        # Spark writes one file without rows to keep the schema.
+        for file in written.inputFiles():
+            remove_own_folder(df.sparkSession, file)
+        written = reader.parquet(path)
+    return written
 
 
 def export_summary(exported: DataFrame, output_dir: str, now: dt.datetime | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scholarlake.schemas import RAW_COLUMNS
+from scholarlake.schemas import RAW, RAW_COLUMNS
 from scholarlake.session import remove_own_folder
 
 
@@ -54,10 +54,20 @@ def batch_stamp(papers: DataFrame, batch_id: str, ingestion_date) -> DataFrame:
     return papers.withColumns({"batch_id": F.lit(batch_id), "ingestion_date": F.lit(ingestion_date).cast("date")})
 
 
+def of_batches(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """Stored rows of the batches that ``load`` touches.
+
+    The ids, one per load batch, become a literal filter: that prunes a
+    batch-partitioned table to the touched folders before it is read.
+    """
+    touched = [row.batch_id for row in load.select("batch_id").distinct().collect()]
+    return stored.filter(F.col("batch_id").isin(touched))
+
+
 def load_summary(attempted: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch: rows handed to a load (repeats counted), those whose key is
     stored afterwards, and the difference."""
-    keys = stored.select("batch_id", "arxiv_id").distinct().withColumn("_stored", F.lit(True))
+    keys = of_batches(stored, attempted).select("batch_id", "arxiv_id").distinct().withColumn("_stored", F.lit(True))
     report = (attempted.join(keys, ["batch_id", "arxiv_id"], "left")
               .groupBy("batch_id")
               .agg(F.min("ingestion_date").alias("ingestion_date"),
@@ -78,7 +88,7 @@ def store_raw(raw: DataFrame, path: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW).parquet(path).select(*RAW_COLUMNS)
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -96,9 +106,7 @@ def merge_batches(stored: DataFrame, incoming: DataFrame, key: list[str] | None
     key is not incoming are kept unchanged; incoming rows replace the rest.
     """
     key = key or ["batch_id", "arxiv_id"]
-    touched = incoming.select("batch_id").distinct()
-    kept = (stored.join(touched, "batch_id", "left_semi")
-            .join(incoming.select(*key), key, "left_anti"))
+    kept = of_batches(stored, incoming).join(incoming.select(*key), key, "left_anti")
     return kept.unionByName(incoming.select(*stored.columns))
 
 
@@ -113,7 +121,7 @@ def upsert_batches(spark: SparkSession, table: str, incoming: DataFrame, staging
     merged = merge_batches(stored, incoming.select(*RAW_COLUMNS))
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
     raw_layout(merged).write.mode("overwrite").partitionBy("batch_id").parquet(staging)
-    (spark.read.parquet(staging).select(*RAW_COLUMNS).write.mode("overwrite")
+    (read_raw(spark, staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
     remove_own_folder(spark, staging)
     return read_raw(spark, table)

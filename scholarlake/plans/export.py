@@ -15,7 +15,7 @@ from scholarlake.session import new_work_dir
 def export_parquet(spark: SparkSession, root: str, chunk_size: int = 400) -> DataFrame:
     """Export the raw table as flat text columns in Parquet files of at most ``chunk_size`` rows."""
     out = new_work_dir(spark, "export")
-    return export.export_parquet(raw_papers(spark, root), out, chunk_size).orderBy("batch_id", "arxiv_id")
+    return export.export_parquet(raw_papers(spark, root), out, chunk_size)
 
 
 def export_summary(spark: SparkSession, root: str, output_dir: str | None = None,
@@ -29,7 +29,7 @@ def csv_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Dump the raw table to headed CSV and read it back with every column as text."""
     out = new_work_dir(spark, "csv-dump")
     export.write_csv_dump(raw_papers(spark, root), out)
-    return export.csv_dump_scan(spark, out).orderBy("batch_id", "arxiv_id")
+    return export.csv_dump_scan(spark, out)
 
 
 def parse_list_columns(spark: SparkSession, root: str) -> DataFrame:

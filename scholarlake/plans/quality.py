@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scholarlake.operators import quality, validation
 from scholarlake.operators.export import normalize_null_tokens as normalize_tokens
@@ -19,19 +18,18 @@ def harvested(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_papers(spark: SparkSession, root: str, on_invalid: str = "drop") -> DataFrame:
     """Landing records that pass strict validation, typed and normalised."""
-    return validation.validate_papers(harvested(spark, root), on_invalid).orderBy("record_seq")
+    return validation.validate_papers(harvested(spark, root), on_invalid)
 
 
 def validation_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine table of rejected records and return it."""
     rejects = validation.validation_rejects(harvested(spark, root))
-    return overwrite_table(rejects, f"{new_work_dir(spark, 'quarantine')}/validation_rejects",
-                           order=["record_seq"])
+    return overwrite_table(rejects, f"{new_work_dir(spark, 'quarantine')}/validation_rejects")
 
 
 def validate_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Strictly valid records that also meet the id, title and abstract length limits."""
-    return validation.validate_lengths(harvested(spark, root)).orderBy("record_seq")
+    return validation.validate_lengths(harvested(spark, root))
 
 
 def validation_dropout(spark: SparkSession, root: str, threshold: float = 15.0) -> DataFrame:
@@ -41,7 +39,7 @@ def validation_dropout(spark: SparkSession, root: str, threshold: float = 15.0)
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per record: the lenient check's verdict, first failure wins."""
-    return quality.quality_verdicts(harvested(spark, root)).orderBy("record_seq")
+    return quality.quality_verdicts(harvested(spark, root))
 
 
 def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -84,4 +82,4 @@ def quality_score(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_null_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Landing records with textual null tokens turned into nulls."""
-    return normalize_tokens(harvested(spark, root)).orderBy(F.col("record_seq"))
+    return normalize_tokens(harvested(spark, root))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarlake.operators.refine import clean_papers
 from scholarlake.operators.storage import read_raw, store_raw
 from scholarlake.plans.common import raw_papers, table
-from scholarlake.session import new_work_dir, stream_glob, use_utc
+from scholarlake.session import accept_repeated_keys, new_work_dir, stream_glob, use_utc
 from scholarlake.sources import messages
 from scholarlake.streaming import decode, ingest, publish, stats
 
@@ -22,6 +22,7 @@ from scholarlake.streaming import decode, ingest, publish, stats
 def raw_message_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """``paper_messages`` as a file stream, a bounded number of files per trigger."""
     use_utc(spark)
+    accept_repeated_keys(spark)
     return messages.file_messages(spark, stream_glob(root, "paper_messages"), max_files_per_trigger)
 
 
@@ -36,19 +37,17 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _decoded_table(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Run the decode stream into a Parquet sink and return the sink's rows."""
-    decoded = decode.decode_messages(message_stream(spark, root))
-    q = (decoded.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start(f"{work}/decoded"))
+def _stored(stream: DataFrame, work: str) -> DataFrame:
+    """Run a stream into a Parquet sink and return the sink's rows."""
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start(f"{work}/rows"))
     _run(q)
-    return spark.read.parquet(f"{work}/decoded")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{work}/rows")
 
 
 def stream_decode(spark: SparkSession, root: str) -> DataFrame:
     """The message stream decoded, one row per distinct message, written by a file sink."""
-    work = new_work_dir(spark, "decode")
-    return _decoded_table(spark, root, work).orderBy(*decode.MESSAGE_KEY)
+    return _stored(decode.decode_messages(message_stream(spark, root)), new_work_dir(spark, "decode"))
 
 
 def with_value(spark: SparkSession, root: str) -> DataFrame:
@@ -74,14 +73,12 @@ def _ingest(spark: SparkSession, root: str, work: str, raw_table: str | None) ->
 def stream_ingest(spark: SparkSession, root: str, raw_table: str | None = None) -> DataFrame:
     """The raw table after loading the whole message stream."""
     work = new_work_dir(spark, "stream-ingest")
-    return read_raw(spark, _ingest(spark, root, work, raw_table)).orderBy("batch_id", "arxiv_id")
+    return read_raw(spark, _ingest(spark, root, work, raw_table))
 
 
 def stream_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Messages the stream ingest does not load, with the reason."""
-    work = new_work_dir(spark, "stream-ingest")
-    _ingest(spark, root, work, None)
-    return ingest.read_dead_letters(spark, f"{work}/state").orderBy(*decode.MESSAGE_KEY)
+    return _stored(ingest.dead_letters(_classified(spark, root)), new_work_dir(spark, "dead-letters"))
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:

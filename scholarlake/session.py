@@ -17,6 +17,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Parse JSON objects that repeat a key, the last value winning, instead of calling them malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -40,10 +45,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job created in this run.
+    """Delete a staging folder or file that the calling job created in this run.
 
-    Only for folders the caller made itself (a fresh uuid-named staging
-    folder); never for a path that came from an argument or the data.
+    Only for what the caller made itself (a fresh uuid-named staging folder,
+    a file it has just written); never for a path that came from an argument or the data.
     """
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)

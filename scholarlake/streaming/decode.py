@@ -38,11 +38,11 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     status = status_of(v)
     cols: list[Column] = [F.col(c) for c in ["msg_partition", "msg_offset", "msg_time"]]
     cols.append(status.alias("status"))
-    cols += [J.text_field(v, f"$.{f}").alias(f) for f in ENVELOPE_FIELDS]
-    cols.append(J.text_field(v, "$.timestamp").alias("envelope_ts"))
+    cols += [J.received_text(F.col("value"), v, f"$.{f}").alias(f) for f in ENVELOPE_FIELDS]
+    cols.append(J.received_text(F.col("value"), v, "$.timestamp").alias("envelope_ts"))
     for f in PAPER_FIELDS:
         value = (F.try_variant_get(v, f"$.paper.{f}", "array<string>") if f in LIST_FIELDS
-                 else J.text_field(v, f"$.paper.{f}"))
+                 else J.received_text(F.col("value"), v, f"$.paper.{f}"))
         cols.append(F.when(status == "ok", value).alias(f))
     if keep_value:
         cols.append(F.col("value"))

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.operators.storage import by_partition, read_raw, upsert_batches
+from scholarlake.operators.storage import by_partition, of_batches, read_raw, upsert_batches
 from scholarlake.operators.validation import REASONS, check_papers
 from scholarlake.schemas import PAPER_FIELDS, RAW_COLUMNS
 from scholarlake.session import remove_own_folder
@@ -47,6 +47,11 @@ def loadable(classified: DataFrame) -> DataFrame:
                     "msg_time", "msg_partition", "msg_offset", F.col("msg_time").alias("first_seen")))
 
 
+def dead_letters(classified: DataFrame) -> DataFrame:
+    """Messages that do not load, with the reason."""
+    return classified.filter(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "msg_time", "value", "reason")
+
+
 def winners(loads: DataFrame) -> DataFrame:
     """One row per key: the latest message wins; ``first_seen`` is the earliest."""
     others = [c for c in LOAD_COLUMNS if c not in KEY and c != "first_seen"]
@@ -79,22 +84,19 @@ def merge_micro_batch(spark: SparkSession, decoded: DataFrame, table: str, loads
         return
     classified = classify(decoded).persist()
     try:
-        (classified.filter(F.col("reason").isNotNull())
-         .select(*MESSAGE_KEY, "msg_time", "value", "reason")
-         .write.mode("overwrite").parquet(f"{dead_path}/epoch={epoch}"))
+        dead_letters(classified).write.mode("overwrite").parquet(f"{dead_path}/epoch={epoch}")
         new = loadable(classified)
         if new.isEmpty():
             return
-        touched = new.select("batch_id").distinct()
         if _exists(spark, loads_path):
-            stored = spark.read.parquet(loads_path).select(*LOAD_COLUMNS).join(touched, "batch_id", "left_semi")
-            candidates = stored.unionByName(new)
+            stored = spark.read.schema(new.schema).parquet(loads_path).select(*LOAD_COLUMNS)
+            candidates = of_batches(stored, new).unionByName(new)
         else:
             candidates = new
         merged = with_batch_dates(winners(candidates))
         stage = f"{work}/loads-{epoch}-{uuid.uuid4().hex}"
         by_partition(merged, ["batch_id"]).write.mode("overwrite").partitionBy("batch_id").parquet(stage)
-        merged = spark.read.parquet(stage).select(*LOAD_COLUMNS)
+        merged = spark.read.schema(new.schema).parquet(stage).select(*LOAD_COLUMNS)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(loads_path))
         upsert_batches(spark, table, merged.select(*RAW_COLUMNS), work)

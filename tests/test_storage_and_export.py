@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,10 +37,8 @@ def odd_rows():
 def test_export_chunks(spark, tmp_dir, n, files):
     raw = raw_df(spark, odd_rows()[:n]).coalesce(1)
     out = os.path.join(tmp_dir, "export")
-    back = export.export_parquet(raw, out, 400) if n else None
-    if n == 0:
-        raw.write.mode("overwrite").option("maxRecordsPerFile", 400).parquet(out)
-        back = spark.read.parquet(out)
+    back = export.export_parquet(raw, out, 400)
+    assert sum(name.endswith(".parquet") for name in os.listdir(out)) == files
     summary = export.export_summary(back, out).first()
     assert summary["total_rows"] == n and summary["files_created"] == files and summary["status"] == "success"
     if n:
@@ -195,3 +194,14 @@ def test_harvest_load_in_place_is_idempotent(spark, sf001, tmp_dir):
     assert rows1 == rows2 and first == second
     after = file_digests(table)
     assert all(after.get(k) == v for k, v in untouched.items())
+
+
+def test_loads_read_only_touched_batches(spark, tmp_dir):
+    table = os.path.join(tmp_dir, "raw")
+    stored = storage.store_raw(raw_df(spark, [raw_row("p1", 2020, ["A"], ["x"], batch=b) for b in ("001", "002")]), table)
+    assert {r.batch_id for r in stored.collect()} == {"001", "002"}
+    incoming = raw_df(spark, [raw_row("p2", 2020, ["A"], ["x"], batch="002")])
+    merged = storage.merge_batches(stored, incoming)
+    assert {(r.batch_id, r.arxiv_id) for r in merged.collect()} == {("002", "p1"), ("002", "p2")}
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ = 002", plan)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.operators.storage import read_raw, store_raw
 from scholarlake.schemas import MESSAGES
+from scholarlake.session import accept_repeated_keys
 from scholarlake.streaming import decode, ingest, publish, stats
 
 
@@ -197,3 +198,13 @@ def test_messages_far_behind_the_newest_are_kept(spark, tmp_dir):
              .option("checkpointLocation", f"{tmp_dir}/state").trigger(availableNow=True).start())
     assert query.awaitTermination(60)
     assert sorted(r.msg_offset for r in spark.table("late_messages").collect()) == [0, 1, 2]
+
+
+def test_numbers_and_repeated_keys_as_received(spark):
+    # Made-up envelopes.
+    accept_repeated_keys(spark)
+    values = ['{"batch_id": 2301.00010, "paper": {"arxiv_id": 1e3, "title": "\\"arxiv_id\\": 5"}}',
+              '{"batch_id": "a", "batch_id": "b", "paper": {"arxiv_id": "x"}}']
+    rows = spark.createDataFrame([(0, i, None, None, v) for i, v in enumerate(values)], MESSAGES)
+    found = decode.decode_messages(rows).orderBy("msg_offset").collect()
+    assert [(r.status, r.batch_id, r.arxiv_id) for r in found] == [("ok", "2301.00010", "1e3"), ("ok", "b", "x")]

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from scholarlake.functions.dates import parse_landing_timestamp
+from scholarlake.functions.urls import normalize_http_url
 from scholarlake.operators import quality, validation
 
 LANDING = ("record_seq bigint, batch_id string, arxiv_id string, title string, abstract string, "
@@ -65,6 +69,26 @@ def test_accepted_oddities(spark, field, value):
     assert reasons(spark, **{field: value}) == []
 
 
+@pytest.mark.parametrize("text,utc", [
+    ("2024-01-02T03", "2024-01-02 03:00:00"), ("20240102T030405Z", "2024-01-02 03:04:05"),
+    ("2024-01-02T03:04:05,25+01", "2024-01-02 02:04:05.25"), ("20240102T0304-0530", "2024-01-02 08:34:00"),
+    ("1700000000000", "+55840-11-08 22:13:20"), ("2024-01-02", "2024-01-02 00:00:00"),
+    ("2024-01-02\n", None), ("2024-0102", None), ("2024-02-30", None), ("99999999999999", None), ("9" * 30, None),
+])
+def test_date_forms(spark, text, utc):
+    parsed = parse_landing_timestamp(F.lit(text)).cast("string").alias("t")
+    assert spark.range(1).select(parsed).first().t == utc
+
+
+@pytest.mark.parametrize("text,url", [
+    ("http://u:p@H.org/x", "http://u:p@h.org/x"), ("https://[::1]/x", "https://[::1]/x"),
+    ("https://a.org/a b.pdf", "https://a.org/a b.pdf"), ("http://a.org:80", "http://a.org/"),
+    ("http://", None), ("http:///x", None), ("ftp://a.org/x", None), ("a.org/x", None), ("http://a b.org/", None),
+])
+def test_url_forms(spark, text, url):
+    assert spark.range(1).select(normalize_http_url(F.lit(text)).alias("u")).first().u == url
+
+
 def test_digits_are_unix_seconds(spark):
     out = validation.validate_papers(landing(spark, [rec(1, published_date="2024")])).first()
     assert out["published_date"].year == 1970
