@@ -2,9 +2,9 @@
 
 * The lexicon holds words, and open stems such as ``abus*``, that labelled
   toxic texts use far more often than others.
-* It is stored as a trie. A word of a text is matched by running its
-  Levenshtein automaton over the trie, which finds every entry at most one
-  edit away in a single walk. Each distinct word is matched once per task.
+* It is stored as a trie, intersected with a Levenshtein automaton: a single
+  walk over the letters of a word finds every entry at most one edit away.
+  Each distinct word is matched once per task.
 * The words around a match tell quotation from abuse: a match between
   quotation marks or beside a reporting word counts as quoted, one that
   addresses the reader as aimed at them.
@@ -38,49 +38,80 @@ ADDRESSED = re.compile(r"\b(you|your|you're|tu|toi|vous|du|dich|sie|usted|eres)\
 FEATURES = 7
 
 
-def step(state: tuple, before: bool, here: bool, after: bool) -> tuple:
-    """Next automaton state: distances to the word cut one letter short, level, one letter on (2: too far)."""
-    low = min(state[0] + (not before), state[1] + 1, 2)
-    level = min(state[1] + (not here), state[2] + 1, low + 1, 2)
-    return low, level, min(state[2] + (not after), level + 1, 2)
+class State:
+    """Trie nodes reached with the edits spent on the way, and the match if a word ends here."""
 
-
-STEPS = {((a, b, c), x, y, z): step((a, b, c), x, y, z) for a in range(3) for b in range(3) for c in range(3)
-         for x in (False, True) for y in (False, True) for z in (False, True)}
+    def __init__(self, places: list[tuple[dict, int]], stem: float | None):
+        self.places, self.stem, self.onward = places, stem, {}
+        found = [] if stem is None else [(0, stem)]
+        for node, edits in places:
+            if edits == 0 and "word" in node:
+                found.append((0, node["word"]))
+            # One edit: spent already, or the entry's last letter is missing.
+            near = [node] if edits else [child for letter, child in node.items() if len(letter) == 1]
+            found += [(-1, entry["near"]) for entry in near if "near" in entry]
+        best = max(found, default=None)
+        self.match = best and (best[1], -best[0])
 
 
 class Lexicon:
-    """Trie of entries (``stem*`` for open stems) with their weights."""
+    """Levenshtein automaton of radius one intersected with the trie of entries (``stem*`` for open stems).
+
+    A state is built when a word first leads to it, so matching a word is one
+    lookup per letter, and ends where no entry is in reach any more.
+    """
 
     def __init__(self, weights: dict[str, float]):
-        self.root: dict = {}
+        root: dict = {}
         for entry, weight in weights.items():
-            node = self.root
+            node, fuzzy = root, not entry.endswith("*") and len(entry) >= FUZZY_FROM
             for letter in entry.rstrip("*"):
+                if fuzzy:
+                    node["onto near"] = True
                 node = node.setdefault(letter, {})
             node["stem" if entry.endswith("*") else "word"] = weight
+            if fuzzy:
+                node["near"] = weight
+        self.states: dict[tuple, State] = {}
+        self.start = self.state([(root, 0)], None)
+
+    def state(self, places: list[tuple[dict, int]], stem: float | None) -> State:
+        """The one state for these places; those from which an edit leads nowhere drop out."""
+        useful = {(id(node), edits): (node, edits) for node, edits in places
+                  if not edits or "near" in node or "onto near" in node}
+        stems = [node["stem"] for node, edits in useful.values() if not edits and "stem" in node]
+        stem = max(stems + ([] if stem is None else [stem]), default=None)
+        key = frozenset(useful), stem
+        if key not in self.states:
+            self.states[key] = State(list(useful.values()), stem)
+        return self.states[key]
+
+    def step(self, state: State, letter: str) -> State:
+        """Read one more letter: as it is, or as the one extra, replaced or preceded by a missing letter."""
+        places = []
+        for node, edits in state.places:
+            if letter in node:
+                places.append((node[letter], edits))
+            if not edits:
+                places.append((node, 1))
+                for other, child in node.items():
+                    if len(other) == 1:
+                        places.append((child, 1))
+                        if letter in child:
+                            places.append((child[letter], 1))
+        return self.state(places, state.stem)
 
     def match(self, word: str) -> tuple[float, int] | None:
         """Weight and edit distance of the best entry for a word, exact ones first."""
-        best, padded, n = None, "\0\0" + word + "\0\0\0", len(word)
-        stack = [(self.root, 0, (2, 0, 1))]
-        while stack:
-            node, i, state = stack.pop()
-            if "stem" in node and state[1] == 0:
-                best = max(best or (0, 0.0), (0, node["stem"]))
-            if "word" in node and abs(n - i) <= 1:
-                far = state[1 + n - i]
-                if far == 0 or far == 1 and i >= FUZZY_FROM:
-                    best = max(best or (-far, 0.0), (-far, node["word"]))
-            before, here, after = padded[i + 1: i + 4]
-            # With the edit spent, only letters of the word itself lead on.
-            onward = node if min(state) == 0 else {before, here, after} & node.keys()
-            for letter in onward:
-                if len(letter) == 1:
-                    ahead = STEPS[state, letter == before, letter == here, letter == after]
-                    if min(ahead) < 2:
-                        stack.append((node[letter], i + 1, ahead))
-        return best and (best[1], -best[0])
+        state = self.start
+        for letter in word:
+            onward = state.onward.get(letter)
+            if onward is None:
+                onward = state.onward[letter] = self.step(state, letter)
+            state = onward
+            if not state.places:
+                break
+        return state.match
 
 
 class Scanner:

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import re
 import zlib
 
@@ -186,6 +187,18 @@ def test_automaton_finds_every_word_one_edit_away():
         assert lexicon.match(word) == (min(near)[::-1] if near else None), word
 
 
+def test_automaton_equals_edit_distances():
+    pick = random.Random(1)
+    for _ in range(100):
+        entries = {"".join(pick.choices("abc", k=pick.randint(3, 7))): pick.random() for _ in range(6)}
+        lexicon = toxicity.Lexicon({**entries, "abcab*": 0.5})
+        for _ in range(40):
+            word = "".join(pick.choices("abcd", k=pick.randint(0, 8)))
+            near = [(-edits(word, e), w) for e, w in entries.items() if edits(word, e) <= (len(e) >= 5)]
+            best = max(near + [(0, 0.5)] * word.startswith("abcab"), default=None)
+            assert lexicon.match(word) == (best and (best[1], -best[0])), (word, entries)
+
+
 def test_quoted_words_count_apart():
     scanner = toxicity.Scanner({"idiot": 2.0})
     aimed, quoted = scanner.features("you are an idiot"), scanner.features('the word "idiot" has Greek roots')
