@@ -11,7 +11,9 @@ document keeps only the known ones with their positions.
    1 - (1 - s) ** BANDS: over 0.9999 for a quarter.
 3. A retrieved template is a match when the window contains at least
    ``CONTAINED`` of its distinct shingles, unless a better match explains them
-   all: a notice for version 3 is not one for version 2 as well.
+   all: a notice for version 3 is not one for version 2 as well. Better matches
+   may stand in the windows beside it, which can hold a notice whole that this
+   one cuts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,15 +99,19 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     windows = (hits.groupBy("id", "window")
                .agg(*bands("shingle"), F.collect_set("shingle").alias("held"), F.min("pos").alias("start")))
     marked = parts.groupBy("template", "license").agg(*bands("shingle"), F.collect_set("shingle").alias("wanted"))
-    retrieved = (windows.select("id", "held", "start", F.explode(keys()).alias("key"))
+    retrieved = (windows.select("id", "window", "held", "start", F.explode(keys()).alias("key"))
                  .join(F.broadcast(marked.select("template", "license", "wanted", F.explode(keys()).alias("key"))), "key"))
     shared = F.array_intersect("held", "wanted")
-    matches = (retrieved.dropDuplicates(["id", "start", "template"]).withColumn("shared", shared)
-               .withColumn("containment", F.size("shared") / F.size("wanted")).filter(F.col("containment") >= CONTAINED)
-               .groupBy("id", "start").agg(F.collect_list(F.struct("license", "containment", "shared")).alias("found")))
-    best = F.filter("found", lambda m: ~F.exists("found", lambda other: (other["containment"] > m["containment"])
-                                                 & (F.size(F.array_except(m["shared"], other["shared"])) == 0)))
-    return (matches.select("id", "start", F.explode(best).alias("match"))
+    matches = (retrieved.dropDuplicates(["id", "window", "template"]).withColumn("shared", shared)
+               .withColumn("containment", F.size("shared") / F.size("wanted")).filter(F.col("containment") >= CONTAINED))
+    # Every match meets those of its own window and of the two that overlap it.
+    beside = F.explode(F.array(*[F.col("window") + step for step in (-1, 0, 1)]))
+    met = (matches.withColumn("beside", beside).groupBy("id", "beside")
+           .agg(F.collect_set(F.struct("window", "start", "license", "containment", "shared")).alias("found")))
+    best = F.filter("found", lambda m: (m["window"] == F.col("beside")) & ~F.exists(
+        "found", lambda other: (other["containment"] > m["containment"])
+        & (F.size(F.array_except(m["shared"], other["shared"])) == 0)))
+    return (met.select("id", F.explode(best).alias("match"))
             .groupBy("id", "match.license").agg(F.max("match.containment").alias("containment"),
-                                                F.min("start").alias("first_word"))
+                                                F.min("match.start").alias("first_word"))
             .withColumnRenamed("id", id_col))

@@ -218,6 +218,15 @@ def test_licenses(spark):
     assert licenses.scan_licenses(docs, licenses.notice_table(spark).limit(0)).count() == 0
 
 
+def test_licenses_at_every_position(spark):
+    """Windows cut a notice at some positions; one of them always holds it whole."""
+    notices = {name: texts[-1] for name, texts in licenses.NOTICES.items() if name in ("MIT", "GPL-3.0", "GPL-2.0")}
+    rows = [(f"{name} {n}", "word " * n + text) for name, text in notices.items() for n in range(80)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), licenses.notice_table(spark))
+    assert sorted((r.doc_id, r.license, r.containment) for r in found.collect()) == sorted(
+        (key, key.split()[0], 1.0) for key, _ in rows)
+
+
 def test_main_text_of_pages():
     story = "This is the story of a town by the sea and of the people who live in it. " * 4
     page = (f"<html><head><title>T</title><script>if (a<b) '</p>'</script></head><body><nav><a href=/>Home</a></nav>"
