@@ -22,23 +22,51 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 CONTAINED = 0.8
 BANDS = 32
+#: License, its name after "GNU" and its version.
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+       ("LGPL-2.0", "Lesser General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+       ("AGPL-3.0", "Affero General", "3")]
+#: Source headers of the GNU licenses, with and without a choice of later versions.
+GNU_HEADERS = [f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {{name}} "
+               f"Public License{terms}" for work in ("program", "library") for terms in (
+                   " as published by the Free Software Foundation, either version {version} of the License",
+                   ", version {version}, as published by the Free Software Foundation")]
 #: Short notices by which documents state their license, and openings of the license texts themselves.
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0",
+                "made available under the terms of the Eclipse Public License 1.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License v2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0",
+                "made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+#: Creative Commons terms by their short and long names.
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for license_name, gnu_name, gnu_version in GNU:
+    NOTICES.setdefault(license_name, []).extend(h.format(name=gnu_name, version=gnu_version) for h in GNU_HEADERS)
+for short, full in CREATIVE_COMMONS.items():
+    NOTICES[f"CC-{short}-4.0"] = [f"Licensed under CC {short} 4.0.",
+                                  f"This work is licensed under a Creative Commons {full} 4.0 International License."]
 
 
 def notice_table(spark: SparkSession) -> DataFrame:

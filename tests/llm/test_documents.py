@@ -227,6 +227,39 @@ def test_licenses_at_every_position(spark):
         (key, key.split()[0], 1.0) for key, _ in rows)
 
 
+#: How source files usually state their license; "free software" is followed by a semicolon or a colon.
+HEADERS = {
+    f"{name} {work}": f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {gnu} "
+    f"Public License as published by the Free Software Foundation; either version {version} of the License, or (at your "
+    "option) any later version." for work in ("program", "library", "file") for name, gnu, version in [
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+} | {
+    "GPL-2.0 only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License version 2 as published by the Free Software Foundation.",
+    "LGPL-2.1 short": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "EPL-1.0": "All rights reserved. This program and the accompanying materials are made available under the terms of the "
+    "Eclipse Public License v1.0 which accompanies this distribution",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+    "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)",
+    "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+    "liable for any damages arising from the use of this software.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+}
+
+
+def test_source_headers_name_their_own_license(spark):
+    docs = spark.createDataFrame(list(HEADERS.items()), "doc_id string, text string")
+    found = licenses.scan_licenses(docs, licenses.notice_table(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((key, key.split()[0]) for key in HEADERS)
+
+
 def test_main_text_of_pages():
     story = "This is the story of a town by the sea and of the people who live in it. " * 4
     page = (f"<html><head><title>T</title><script>if (a<b) '</p>'</script></head><body><nav><a href=/>Home</a></nav>"
