@@ -6,9 +6,8 @@ document keeps only the known ones with their positions.
 
 1. The text is covered by overlapping windows of twice the longest template,
    so every notice lies whole inside one of them.
-2. Each window gets ``BANDS`` one-row MinHash bands over its known shingles. A
-   template that makes up a share s of them is retrieved with probability
-   1 - (1 - s) ** BANDS: over 0.9999 for a quarter.
+2. An index from shingles to templates gives each window every template it
+   shares a shingle with, however short the template or crowded the window.
 3. A retrieved template is a match when the window contains at least
    ``CONTAINED`` of its distinct shingles, unless a better match explains them
    all: a notice for version 3 is not one for version 2 as well. Better matches
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 CONTAINED = 0.8
-BANDS = 32
 #: License, its name after "GNU" and its version.
 GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
        ("LGPL-2.0", "Lesser General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
@@ -88,16 +86,6 @@ def shingles(hashes: Column) -> Column:
     return F.when(F.size(hashes) >= SHINGLE, F.transform(F.sequence(F.lit(0), F.size(hashes) - SHINGLE), at))
 
 
-def bands(shingle: str) -> list[Column]:
-    """One MinHash value per band, as aggregates."""
-    return [F.min(F.xxhash64(F.lit(band), F.col(shingle))).alias(f"band{band}") for band in range(BANDS)]
-
-
-def keys() -> Column:
-    """The bands of a row as one array of (band, value)."""
-    return F.array(*[F.struct(F.lit(band).alias("band"), F.col(f"band{band}").alias("value")) for band in range(BANDS)])
-
-
 def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and license found in it.
 
@@ -125,13 +113,12 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
             .select("id", F.explode("hits").alias("hit")).select("id", "hit.pos", "hit.shingle")
             .withColumn("window", F.explode(F.array(F.floor(F.col("pos") / stride), F.floor(F.col("pos") / stride) - 1))))
     windows = (hits.groupBy("id", "window")
-               .agg(*bands("shingle"), F.collect_set("shingle").alias("held"), F.min("pos").alias("start")))
-    marked = parts.groupBy("template", "license").agg(*bands("shingle"), F.collect_set("shingle").alias("wanted"))
-    retrieved = (windows.select("id", "window", "held", "start", F.explode(keys()).alias("key"))
-                 .join(F.broadcast(marked.select("template", "license", "wanted", F.explode(keys()).alias("key"))), "key"))
-    shared = F.array_intersect("held", "wanted")
-    matches = (retrieved.dropDuplicates(["id", "window", "template"]).withColumn("shared", shared)
-               .withColumn("containment", F.size("shared") / F.size("wanted")).filter(F.col("containment") >= CONTAINED))
+               .agg(F.collect_set("shingle").alias("held"), F.min("pos").alias("start")))
+    wanted = parts.groupBy("template", "license").agg(F.collect_set("shingle").alias("wanted"))
+    index = wanted.select("template", "license", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("shingle"))
+    matches = (windows.select("id", "window", "start", F.explode("held").alias("shingle")).join(F.broadcast(index), "shingle")
+               .groupBy("id", "window", "start", "template", "license", "n_wanted").agg(F.collect_set("shingle").alias("shared"))
+               .withColumn("containment", F.size("shared") / F.col("n_wanted")).filter(F.col("containment") >= CONTAINED))
     # Every match meets those of its own window and of the two that overlap it.
     beside = F.explode(F.array(*[F.col("window") + step for step in (-1, 0, 1)]))
     met = (matches.withColumn("beside", beside).groupBy("id", "beside")

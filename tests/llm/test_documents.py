@@ -260,6 +260,16 @@ def test_source_headers_name_their_own_license(spark):
     assert sorted((r.doc_id, r.license) for r in found) == sorted((key, key.split()[0]) for key in HEADERS)
 
 
+def test_short_notices_beside_long_ones(spark):
+    """Dual licensing: a notice of one or two shingles is found beside any header of many."""
+    short = {"MIT": "Licensed under the MIT License.", "CC-BY-4.0": "Licensed under CC BY 4.0."}
+    rows = [(f"{name}, {key}", f"{header} {text}") for name, text in short.items() for key, header in HEADERS.items()
+            if not key.startswith("CC")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), licenses.notice_table(spark))
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == sorted(
+        (key, part.split()[0]) for key, _ in rows for part in key.split(", "))
+
+
 def test_main_text_of_pages():
     story = "This is the story of a town by the sea and of the people who live in it. " * 4
     page = (f"<html><head><title>T</title><script>if (a<b) '</p>'</script></head><body><nav><a href=/>Home</a></nav>"
