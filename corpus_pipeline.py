@@ -16,8 +16,10 @@ from scholarlake.session import checkpoint, read_table
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without letters."""
+    """Drop documents in no known language: those without letters, whether or not any document names its language."""
     model = language.train(docs, "doc_id", "text", "lang")
+    if not model[0]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.predict(F.col("text"), model)
     return docs.filter(found["lang_pred"] != language.UNDETERMINED)
 

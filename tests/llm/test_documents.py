@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scholarlake.llm import bpe, decontaminate, exact_dedup, html_text, jobs, licenses, quality, simhash, toxicity
 
 LONG = "one two three " * 20_000
@@ -153,6 +154,13 @@ def test_languages_of_held_out_documents(spark, sf001, texts):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.97 * len(rows)
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark, odd_docs, tmp_dir):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_language(spark, docs, tmp_dir)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, text in enumerate(ODD) if any(map(str.isalpha, text or ""))}
+
+
 @pytest.mark.parametrize("job, label, least", [(jobs.score_quality, "quality", 0.95), (jobs.score_toxicity, "toxic", 0.9)])
 def test_held_out_labels(spark, sf001, job, label, least):
     rows = job(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").filter("held_out").collect()
