@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarlake.operators.refine import clean_papers
 from scholarlake.operators.storage import read_raw, store_raw
@@ -112,13 +113,26 @@ def stream_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_domain_counts(spark: SparkSession, root: str, delay: str = "2 hours") -> DataFrame:
-    """Hourly papers per domain by envelope time, emitted as windows close."""
-    work = new_work_dir(spark, "live-domains")
-    counts = stats.hourly_domain_counts(decode.decode_messages(raw_message_stream(spark, root)), delay)
-    q = (counts.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start(f"{work}/counts"))
-    _run(q)
-    return spark.read.parquet(f"{work}/counts").orderBy("window_start", "domain")
+    """Hourly papers per domain by envelope time, all hours and late papers included.
+
+    ``late_papers`` of them came more than ``delay`` behind the newest envelope of earlier micro-batches.
+    """
+    counts = f"{new_work_dir(spark, 'live-domains')}/counts"
+    newest = None
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        nonlocal newest
+        part = f"{counts}/epoch={epoch}"
+        stats.hourly_domain_counts(batch, newest, delay).write.mode("overwrite").parquet(part)
+        latest = spark.read.parquet(part).agg(F.max("newest")).first()[0]
+        newest = max((t for t in (newest, latest) if t is not None), default=None)
+
+    stream = decode.decode_messages(message_stream(spark, root))
+    _run(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{counts}-checkpoint")
+         .trigger(availableNow=True).start())
+    return (spark.read.parquet(counts).groupBy("window_start", "window_end", "domain")
+            .agg(F.sum("papers").alias("papers"), F.sum("late_papers").alias("late_papers"))
+            .orderBy("window_start", "domain"))
 
 
 def encode_envelopes(spark: SparkSession, root: str, session_id: str = "scholarlake",

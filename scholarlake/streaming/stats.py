@@ -1,8 +1,8 @@
 """Running counters over the decoded message stream.
 
 The counters are streaming aggregations: their state holds one row per key
-(one row in all for the consumer totals, one per producer batch or per
-hourly window and domain), never the messages themselves.
+(one row in all for the consumer totals, one per producer batch), never the
+messages themselves. Hourly counts are made per micro-batch and added up.
 """
 
 from __future__ import annotations
@@ -45,19 +45,20 @@ def with_rate(per_batch: DataFrame) -> DataFrame:
     return per_batch.withColumn("validation_rate", rate).withColumn("quality_level", quality_level(rate))
 
 
-def hourly_domain_counts(decoded: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Papers per domain and hour of the envelope's event time.
+def hourly_domain_counts(decoded: DataFrame, newest: int | None, delay: str = "2 hours") -> DataFrame:
+    """Papers per domain and hour of the envelope's event time, in one micro-batch of distinct messages.
 
-    ``decoded`` may still hold redelivered copies: they are dropped here
-    under the same event-time watermark that closes the windows. The
-    watermark lets late envelopes within ``delay`` update their hour and
-    drops later ones; each window is emitted once it is final.
+    The watermark lies ``delay`` behind ``newest``, the latest event time of
+    earlier micro-batches in microseconds. Papers behind it count in their
+    hour and once more as ``late_papers``. ``newest`` in the result is the
+    latest event time of each group.
     """
-    ok = decoded.filter(F.col("status") == "ok").withColumn(
-        "event_time", parse_landing_timestamp(F.col("envelope_ts")))
-    timed = ok.filter(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
-    distinct = timed.dropDuplicates(["msg_partition", "msg_offset", "event_time"])
-    return (distinct.groupBy(F.window("event_time", "1 hour"), F.col("domain"))
-            .agg(F.count(F.lit(1)).alias("papers"))
+    time = F.col("event_time")
+    watermark = F.timestamp_micros(F.lit(newest).cast("long")) - F.expr(f"INTERVAL {delay}")
+    timed = (decoded.filter(F.col("status") == "ok").withColumn("event_time", parse_landing_timestamp(F.col("envelope_ts")))
+             .filter(time.isNotNull()))
+    return (timed.groupBy(F.window("event_time", "1 hour"), F.col("domain"))
+            .agg(F.count(F.lit(1)).alias("papers"), F.count_if(time < watermark).alias("late_papers"),
+                 F.max(F.unix_micros(time)).alias("newest"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "domain", "papers"))
+                    "domain", "papers", "late_papers", "newest"))

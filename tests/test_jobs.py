@@ -108,10 +108,10 @@ def test_ingest_feed_batch_counts(spark, sf001):
     assert (row["total"], row["inserted"], row["failed"]) == (total, total, 0)
 
 
-def test_live_domain_counts_match_closed_windows(spark, sf001):
+def test_live_domain_counts_match_all_windows(spark, sf001):
     rows = spark.read.parquet(os.path.join(sf001, "paper_messages.parquet")).dropDuplicates(
         ["msg_partition", "msg_offset"]).collect()
-    counts, latest = Counter(), None
+    counts = Counter()
     for r in rows:
         try:
             v = json.loads(r["value"])
@@ -126,11 +126,8 @@ def test_live_domain_counts_match_closed_windows(spark, sf001):
         t = t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
         hour = t.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
         counts[(hour, v.get("domain") if v.get("domain") is None else str(v.get("domain")))] += 1
-        latest = t if latest is None or t > latest else latest
-    watermark = (latest - dt.timedelta(hours=2)).astimezone(dt.timezone.utc).replace(tzinfo=None)
-    closed = {k: n for k, n in counts.items() if k[0] + dt.timedelta(hours=1) <= watermark}
     got = {(r["window_start"], r["domain"]): r["papers"] for r in streams.live_domain_counts(spark, sf001).collect()}
-    assert got == closed
+    assert got == counts
 
 
 def test_star_schema_laws(spark, sf001, tmp_dir):

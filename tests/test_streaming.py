@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarlake.operators.storage import read_raw, store_raw
+from scholarlake.plans import streams
 from scholarlake.schemas import MESSAGES
 from scholarlake.session import accept_repeated_keys
 from scholarlake.streaming import decode, ingest, publish, stats
@@ -200,6 +201,16 @@ def test_messages_far_behind_the_newest_are_kept(spark, tmp_dir):
     assert sorted(r.msg_offset for r in spark.table("late_messages").collect()) == [0, 1, 2]
 
 
+def test_late_papers_count_in_their_hour(spark, tmp_dir):
+    """Made-up envelopes in three files, one file per trigger: an hour, the next day, then the first hour again."""
+    for offset, time in enumerate(("2024-06-01T10:05:00Z", "2024-06-02T10:05:00Z", "2024-06-01T10:45:00Z")):
+        value = json.dumps({"batch_id": "b", "domain": "cs.LG", "timestamp": time, "paper": {"arxiv_id": f"x{offset}"}})
+        (spark.createDataFrame([(0, offset, None, None, value)], MESSAGES).coalesce(1)
+         .write.mode("append").parquet(f"{tmp_dir}/paper_messages.parquet"))
+    found = streams.live_domain_counts(spark, tmp_dir).collect()
+    assert [(r.window_start.day, r.papers, r.late_papers) for r in found] == [(1, 2, 1), (2, 1, 0)]
+
+
 def test_numbers_and_repeated_keys_as_received(spark):
     # Made-up envelopes.
     accept_repeated_keys(spark)
