@@ -1,10 +1,12 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass labels every block of text. Containers made for navigation,
-adverts, forms or comments are boilerplate; elsewhere stop-word density,
-length and link density decide. Blocks too short or too unclear to decide stay
-open. In the second pass an open block takes the label of its nearest decided
-neighbours inside the same main element, or the page's body.
+adverts, forms or comments are boilerplate, and so are blocks that are mostly
+links; long blocks with many stop words are main text. All others stay open. In
+the second pass an open block takes the label of its nearest decided neighbours
+inside the same main element, or the page's body. When stop words find no main
+text at all, the page's language may be one without a list, and every block of
+some length that is not mostly links is main text.
 """
 
 import html
@@ -15,15 +17,71 @@ from pyspark.sql import Column
 
 from scholarlake.llm.common import text_function
 
-#: Characters below which a block is too short to decide, and from which density alone makes it main text.
+#: Characters from which a block can be main text without stop words, and from which their density alone makes it so.
 SHORT, LONG = 70, 200
 #: Share of stop words that running text reaches, and share of linked characters that menus exceed.
 STOP_DENSITY, LINK_DENSITY = 0.3, 0.5
+#: Function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Swedish, Danish and Norwegian, Polish,
+#: Czech, Russian, Ukrainian, Finnish, Hungarian, Romanian, Turkish, Greek and Indonesian, one paragraph each.
 STOP_WORDS = frozenset("""
-a an and are as at be by for from has in is it not of on or that the this to was were which with you
-au aux avec ce dans de des du elle en est et il la le les ne par pas pour que qui sur un une
-als auf das dem den der die ein eine einer für im ist mit nicht sich sie und von zu
-al como con del el es las lo los más no para se su una y
+a about after all also an and any are as at be because been before being between both but by can could did do does each
+for from had has have he her here his how i if in into is it its may more most must my no not of on once only or other our
+out over she should since so some such than that the their them then there these they this those through to under until up
+us was we were what when where whether which while who will with within without would you your
+
+au aux avec ce ces cette comme dans de des du elle elles en est et être il ils je la le les leur leurs lui mais même ne nous
+on ont ou où par pas plus pour qu que qui sa sans se ses si son sont sous sur un une vous été
+
+aber alle als also am an auch auf aus bei bis das dass dem den denn der des die diese dieser dieses durch ein eine einem
+einen einer eines er es für hat hatte ich ihr im in ist kann man mit nach nicht noch nur oder sein sich sie sind so über um
+und uns unter vom von vor war waren wenn werden wie wird wir wurde zu zum zur
+
+al algo como con cuando de del desde donde el ella ellos en entre era es esta este esto está fue ha han hasta hay la las le
+les lo los más me mi muy no nos o para pero por porque que se ser si sin sobre son su sus también un una y ya
+
+agli ai al alla alle anche che chi ci come con cui da dal dalla degli dei del della delle di e è era gli ha hanno i il in io
+la le lei lo loro lui ma nei nel nella non o per più quando questa questo se si sono sua sul sulla suo tra un una uno
+
+a ao aos as com como da das de do dos e ela ele em entre era essa esse esta este eu foi há isso já mais mas na nas no nos não
+o os ou para pela pelo por que quando se sem ser seu são sua também tem um uma à é
+
+aan als bij dan dat de der deze die dit door een en er geen had heeft het hij hun ik in is je kan maar meer met naar niet nog
+of om ook op over te tot uit van voor waren was wat werd wordt worden ze zich zij zijn zo
+
+alla att av blev de den denna det dig du efter eller en ett från för ha hade han har hon i inte jag kan med men mot när och om
+på sig sin som så till under upp ut var vi vid är över af at blev både da der deres dette efter eller er et fra han havde hun
+hvor ikke jeg kunne man meget mig når og også sig skal til ved vil være været å bli ble etter hva mellom mot noen seg vært
+
+a aby ale bez być był była było były co czy dla do gdy go i ich jak jako jego jej jest już ich które który która lub ma może
+na nad nie o od oraz po pod przez przy się są ta tak tego tej ten to tych tym tylko u w we z za ze że
+
+a aby ale ani až bez by byl byla bylo být co do i jak jako je jeho jejich jen jsem jsou k které který která když mezi na nebo
+není o od po pod podle pro před při s se si své ta tak také to tím v ve však z za ze že
+
+а без бы был была были было быть в вам вас во вот все всё вы где да для до его ее её если есть же за и из или им их к как
+когда которая которые который ли между мы на не него нет но о об он она они от по под при с со так также то того том только
+у уже чем что чтобы эта эти это этот я
+
+або але бо був була були було бути в вже вона вони від він для до з за зі й його та із її коли на не ні по при про під с
+та так також те то той у це цей ці чи що щоб як який яка які є і
+
+eikä ei ennen että he hän ja jo joka jonka jos jotka kanssa kuin kun mukaan mutta myös ne niin noin nyt oli olivat olla on
+ovat se sekä sen siitä sitä tai tämä tämän vain voi
+
+a az azt azonban be csak de egy el és ez ezt fel hogy ha három is itt ki közül lehet már még meg mely melyek mert mint nem
+ő pedig által után vagy van volt voltak
+
+a acest această al ale am au ca care ce cei cele cu că că de din dintre este era fi fost în iar la lui mai nu o pe pentru prin
+sau se sunt sa și un unei unui
+
+ama ancak bir bu bunu çok da daha de değil diye en gibi göre hem her için ile ise kadar ki mi ne o olan olarak olduğu oldu
+sonra şu tarafından ve veya ya
+
+από αυτό αυτή για δεν είναι είχε ένα ένας ή η ήταν θα και κατά με μετά μια μία να ο οι όπως που προς σε στα στη στην στις στο
+στον στους τα τη την της τις το τον του τους των ως
+
+ada adalah akan atau bahwa bagi dalam dan dari dengan di dia hanya ia ini itu juga karena ke kepada lebih mereka oleh pada
+para saat saya sebagai sebuah secara seperti serta sudah telah tersebut tidak untuk yang
 """.split())
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("script style noscript template svg math title iframe textarea select button object canvas".split())
@@ -105,9 +163,7 @@ def first_label(block: Block) -> bool | None:
         return False
     words = block.text.lower().split()
     dense = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
-    if size < SHORT or not dense and block.main:
-        return None
-    return (True if size >= LONG else None) if dense else False
+    return True if dense and size >= LONG else None
 
 
 def main_text(page: str | None) -> str:
@@ -121,6 +177,8 @@ def main_text(page: str | None) -> str:
     if any(b.main and not b.around for b in found):
         found = [b for b in found if b.main]
     labels = [first_label(b) for b in found]
+    if True not in labels:
+        labels = [True if label is None and len(b.text) >= SHORT else label for b, label in zip(found, labels)]
 
     def nearest(order) -> list[tuple[int, bool] | None]:
         out, last = [None] * len(found), {}

@@ -288,6 +288,26 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<", "<!-- open", "<p class='x")] == [""] * 5
 
 
+#: Made-up paragraphs: few stop words in English, a listed language, and two without a list or without spaces.
+PARAGRAPHS = {
+    "reference": "Supported formats include Parquet, ORC, Avro, JSON, CSV, plain text, binary files, JDBC tables, Hive tables, Delta "
+                 "tables, Iceberg tables; compression codecs: snappy, gzip, zstd, lz4, brotli, uncompressed output files everywhere.",
+    "pl": "Miasto leży nad morzem i jest znane z tego, że jego mieszkańcy od wieków żyją z połowu ryb oraz handlu. " * 3,
+    "ja": "この町は海のそばにあり、人々は昔から魚を取って暮らしてきました。春になると山の桜が咲き、遠くから多くの人が訪れます。" * 3,
+    "sw": "Mji huu uko kando ya bahari na watu wake wamekuwa wakivua samaki tangu zamani sana kabla ya barabara kujengwa. " * 3,
+}
+
+
+@pytest.mark.parametrize("name", PARAGRAPHS)
+def test_paragraphs_with_few_known_stop_words_stay(name):
+    menu = "<ul>" + "<li><a href=/>A section of the site</a>" * 5 + "</ul>"
+    text = PARAGRAPHS[name].strip()
+    page = f"<body>{menu}<h1>Title</h1><p>{text}</p><p>{text}</p>{menu}<footer>{text}</footer></body>"
+    assert html_text.main_text(page).split("\n")[-2:] == [text, text]
+    story = "This is the story of a town by the sea and of the people who live in it. " * 4
+    assert text in html_text.main_text(f"<body>{menu}<p>{story}</p><p>{text}</p><p>{story}</p>{menu}</body>")
+
+
 def test_pages_keep_whole_articles(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for row in jobs.extract_pages(spark, sf001).collect():
