@@ -47,10 +47,11 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left, and whether the bytes decoded from them are its text."""
     tokens = bpe.ship(spark, tokenizer_file(RANK_FILE))
-    return (docs.select("doc_id", bpe.encode(F.col("text"), tokens).alias("ids"))
-            .withColumn("n_tokens", F.size("ids").cast("long")))
+    return (docs.select("doc_id", "text", bpe.round_trip(F.col("text"), tokens).alias("coded"))
+            .select("doc_id", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
+                    (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored")))
 
 
 STAGES = [

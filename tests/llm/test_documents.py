@@ -106,6 +106,14 @@ def test_byte_bpe_equals_tiktoken(spark, texts, odd_docs, sf001):
         assert row.decoded_sha256 == hashlib.sha256((texts[row.doc_id] or "").encode()).hexdigest()
 
 
+def test_corpus_ids_give_back_their_text(spark, odd_docs, monkeypatch):
+    rows = corpus_pipeline.encode(spark, odd_docs, "").collect()
+    assert len(rows) == len(ODD) and all(r.restored and r.n_tokens == len(r.ids) for r in rows)
+    # A made-up coder whose ids stand for other bytes.
+    monkeypatch.setattr(bpe, "round_trip", lambda text, tokens: F.struct(F.array(F.lit(1)).alias("ids"), F.lit(b"?").alias("decoded")))
+    assert not any(r.restored for r in corpus_pipeline.encode(spark, odd_docs, "").collect())
+
+
 def test_token_counts_equal_the_library(spark, texts, odd_docs, sf001, tmp_dir):
     library = Tokenizer.from_file(jobs.tokenizer_file(jobs.TOKENIZER_FILE))
     odd_docs.write.parquet(f"{tmp_dir}/documents.parquet")
