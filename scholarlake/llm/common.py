@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 #: Upper-case A-Z to lower case, every other byte kept.
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Rows handed to a Python worker at a time; bounds its memory with long texts.
+#: Rows and bytes handed to a Python worker at a time; both bound its memory.
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers in batches small enough for long texts."""
+    """Hand texts to Python workers in small batches, however long the texts are."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def text_function(schema: str, start: Callable[[], Callable[[list], pd.DataFrame]]) -> Callable[[Column], Column]:

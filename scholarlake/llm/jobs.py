@@ -9,7 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm import bpe, decontaminate, exact_dedup, html_text, language, licenses, quality, simhash, token_counts, toxicity
+from scholarlake.llm import (bpe, chat, decontaminate, exact_dedup, html_text, language, licenses, merkle, phrases, quality,
+                             simhash, token_counts, toxicity)
 from scholarlake.llm.common import bound_batches, held_out
 from scholarlake.session import read_table
 
@@ -107,3 +108,27 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document the equal one that stays, and the size of their group."""
     return exact_dedup.exact_duplicates(documents(spark, root))
+
+
+def audit_documents(docs: DataFrame, received: dict[str, str]) -> DataFrame:
+    """Merkle manifest of documents, the digest of every proof, and whether the columns in ``received`` still match it."""
+    found = merkle.audit(docs, "doc_id", "lang", ["doc_id", "source", "lang", "n_chars", "text"], received)
+    siblings = F.transform("proof", lambda step: F.lower(F.hex(F.substring(step, 2, 32))))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                        "folded_root", "verified")
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the trainable text that the examples of every conversation hold."""
+    back = chat.read_back(chat.training_examples(turns))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    trained = F.array_join("trained", "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(documents(spark, root))
