@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Rows and bytes handed to a Python worker at a time; both bound its memory.
 BATCH_ROWS = 1000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:

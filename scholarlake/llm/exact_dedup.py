@@ -14,9 +14,11 @@
 """
 
 import hashlib
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,8 +29,8 @@ from scholarlake.session import new_work_dir
 
 #: Text a bucket may hold before it is split; an owner task keeps this in memory.
 BUCKET_BYTES = 64 << 20
-#: Groups an owner task returns at a time.
-GROUPS_OUT = 20_000
+#: Entries an owner task returns at a time.
+ROWS_OUT = 20_000
 #: Directory levels added per look at the hashes.
 LEVELS = 8
 ENTRY = "entry string, hash long, body binary, digest string, top long, n long, ids array<long>"
@@ -38,15 +40,21 @@ def batch_entries(batches):
     """One row per distinct normalised text of each batch."""
     task = TaskContext.get().partitionId()
     for number, batch in enumerate(batches):
-        groups: dict[bytes, list[int]] = {}
-        for i, text in zip(batch["id"].tolist(), batch["text"].tolist()):
+        groups: dict[bytes, list[int | None]] = {}
+        for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             groups.setdefault(utf8(text).translate(ASCII_LOWER), []).append(i)
-        yield pd.DataFrame({
-            "entry": [f"{task}-{number}-{k}" for k in range(len(groups))],
-            "hash": np.array([xxhash.xxh64_intdigest(b) for b in groups], np.uint64).view(np.int64),
-            "body": list(groups), "digest": [hashlib.sha256(b).hexdigest() for b in groups],
-            "top": [max(ids) for ids in groups.values()], "n": [len(ids) for ids in groups.values()],
-            "ids": list(groups.values())})
+        hashes = np.array([xxhash.xxh64_intdigest(b) for b in groups], np.uint64).view(np.int64)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([f"{task}-{number}-{k}" for k in range(len(groups))], pa.string()), pa.array(hashes),
+            pa.array(groups, pa.binary()), pa.array([hashlib.sha256(b).hexdigest() for b in groups], pa.string()),
+            pa.array([largest(ids) for ids in groups.values()], pa.int64()),
+            pa.array([len(ids) for ids in groups.values()], pa.int64()),
+            pa.array(groups.values(), pa.list_(pa.int64()))], ["entry", "hash", "body", "digest", "top", "n", "ids"])
+
+
+def largest(ids: list[int | None]) -> int | None:
+    """The largest id; null only when all are."""
+    return max((i for i in ids if i is not None), default=None)
 
 
 def grow_directory(entries: DataFrame, bucket_bytes: int) -> list[tuple[int, int]]:
@@ -90,7 +98,7 @@ def chain_and_compare(batches):
     """Final row of every entry of a bucket: the id that stays and the group's size."""
     chains: dict[int, list] = {}
     for batch in batches:
-        for entry, key, body, top, n in batch[["entry", "hash", "body", "top", "n"]].itertuples(index=False):
+        for entry, key, body, top, n in zip(*(column.to_pylist() for column in batch.columns)):
             chain = chains.setdefault(key, [])
             for group in chain:
                 if group[0] == body:
@@ -98,16 +106,14 @@ def chain_and_compare(batches):
             else:
                 group = [body, top, 0, []]
                 chain.append(group)
-            group[1] = max(group[1], top)
+            group[1] = largest([group[1], top])
             group[2] += n
             group[3].append(entry)
-    groups = [group for chain in chains.values() for group in chain]
-    for a in range(0, len(groups), GROUPS_OUT):
-        part = groups[a: a + GROUPS_OUT]
-        copies = [len(names) for _, _, _, names in part]
-        yield pd.DataFrame({"entry": [name for _, _, _, names in part for name in names],
-                            "keep_id": np.repeat([top for _, top, _, _ in part], copies),
-                            "group_size": np.repeat([n for _, _, n, _ in part], copies)})
+    rows = ((entry, top, n) for chain in chains.values() for _, top, n, entries in chain for entry in entries)
+    while part := list(islice(rows, ROWS_OUT)):
+        entries, tops, sizes = zip(*part)
+        yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array(tops, pa.int64()),
+                                          pa.array(sizes, pa.int64())], ["entry", "keep_id", "group_size"])
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -115,13 +121,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when they are the same after lower-casing A-Z; null counts
-    as empty. The largest id of a group stays. Ids must be unique integers; an
-    empty table gives an empty result.
+    as empty. The largest id of a group stays. Ids are integers; rows that
+    repeat an id are marked alike, and a null id stays only (as null) where a
+    group has no other. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "exact-index")
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-     .mapInPandas(batch_entries, ENTRY).write.option("compression", "zstd").parquet(path))
+     .mapInArrow(batch_entries, ENTRY).write.option("compression", "zstd").parquet(path))
     entries = spark.read.parquet(path)
     directory = grow_directory(entries, bucket_bytes)
     starts = np.array([bits << (64 - depth) for depth, bits in directory], np.uint64)
@@ -132,7 +139,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     resolved = (entries.select("entry", "hash", "body", "top", "n")
                 .repartitionById(max(1, len(directory)), owner("hash"))
-                .mapInPandas(chain_and_compare, "entry string, keep_id long, group_size long"))
+                .mapInArrow(chain_and_compare, "entry string, keep_id long, group_size long"))
     return (entries.select("entry", "digest", F.explode("ids").alias("id")).join(resolved, "entry")
-            .select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+            .select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("digest").alias("text_sha256")))

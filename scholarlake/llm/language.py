@@ -25,8 +25,8 @@ WINDOW = 1024
 MAX_WINDOWS = 4000
 LANDMARKS = 400
 RIDGE = 1e-3
-#: Windows scored by one matrix product.
-BLOCK = 1024
+#: Windows scored by one matrix product; bounds its memory to 4 MB.
+BLOCK = 128
 UNDETERMINED = "und"
 
 

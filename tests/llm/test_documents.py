@@ -56,6 +56,16 @@ def test_exact_duplicates(spark, sf001, texts, odd_docs):
     assert exact_dedup.exact_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_exact_duplicates_of_null_and_large_ids(spark):
+    large = (1 << 53) + 1
+    rows = [(None, "a"), (large, "A"), (None, "b"), (None, "b"), (5, "c"), (5, "d")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found if r.doc_id is not None) == [
+        (5, 5, 1, True), (5, 5, 1, True), (large, large, 2, True)]
+    assert sorted((str(r.keep_id), r.group_size, r.kept) for r in found if r.doc_id is None) == [
+        (str(large), 2, False), ("None", 2, True), ("None", 2, True)]
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     if not words:
