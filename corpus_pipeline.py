@@ -1,12 +1,12 @@
 """Corpus preparation: from raw documents to token ids in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on what the one before
-kept. All but the last return the columns of ``docs``; a document without an
-id cannot be named by a decision on duplicates and is kept by those stages.
-Of repeated rows with one id, the duplicate stages keep one.
+kept. All but the last return the columns of ``docs``. Every row is judged by
+itself, so repeated and null ids lose no text. An empty table passes through
+all stages, and null texts count as empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.llm import bpe, decontaminate, exact_dedup, language, simhash
@@ -24,20 +24,33 @@ def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return docs.filter(found["lang_pred"] != language.UNDETERMINED)
 
 
-def keep_named(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Documents whose id is in ``kept``, one row per id, and those without an id."""
-    named = docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter(F.col("doc_id").isNull()))
+def keep_one(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """Of every group, the row that comes first by ``best``, with the columns it arrived with.
+
+    ``groups`` has the group of every ``_row``. Each row is decided on its own,
+    whether its id is repeated, null or unique.
+    """
+    chosen = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("_group").agg(F.min_by("_row", best).alias("_row"))
+    return rows.join(chosen, "_row", "left_semi").drop("_row")
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, written out so that it stays."""
+    return checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()), spark, "numbered")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest id."""
-    return keep_named(docs, exact_dedup.exact_duplicates(docs).filter("kept"))
+    """Of equal texts, keep the document with the largest id; one without an id only if no other has one."""
+    rows = numbered(spark, docs)
+    groups = exact_dedup.exact_duplicates(rows, "_row").select("_row", F.col("keep_id").alias("_group"))
+    return keep_one(rows, groups, F.struct(F.col("doc_id").isNull(), -F.col("doc_id"), "_row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each near-duplicate group, keep the document with the smallest id."""
-    return keep_named(docs, simhash.near_duplicates(docs, shingle=4, max_distance=4).filter("doc_id = component_id"))
+    """Of each near-duplicate group, keep the document with the smallest id; one without an id comes last."""
+    rows = numbered(spark, docs)
+    groups = simhash.near_duplicates(rows, "_row", shingle=4, max_distance=4).select("_row", F.col("component_id").alias("_group"))
+    return keep_one(rows, groups, F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
