@@ -38,36 +38,73 @@ ATOM_ENTRY_XML = T.StructType([
 ])
 
 
+# A whole document: the feed's own category and fetch time, and its entries.
+ATOM_FEED_XML = T.StructType([
+    T.StructField("category", T.ArrayType(_TERM)),
+    T.StructField("updated", _S),
+    T.StructField("entry", T.ArrayType(ATOM_ENTRY_XML)),
+    T.StructField("_corrupt_record", _S),
+])
+# White space is part of the text, so none is stripped.
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
+
+
+def entry_fields(at: str = "") -> list[F.Column]:
+    """The feed-entry columns of an XML entry, whose elements are columns below ``at``."""
+    def element(name: str) -> F.Column:
+        return F.col(f"{at}`{name}`")
+
+    def term(category: F.Column) -> F.Column:
+        return F.struct(category["_term"].alias("term"), category["_scheme"].alias("scheme"))
+
+    return [
+        element("id").alias("entry_id"), element("title"), element("summary"), element("published"), element("updated"),
+        F.transform(element("author"), lambda a: F.struct(a["name"].alias("name"),
+                                                          a.getField("arxiv:affiliation").alias("affiliation"))).alias("authors"),
+        F.transform(element("link"), lambda lk: F.struct(lk["_href"].alias("href"), lk["_rel"].alias("rel"),
+                                                         lk["_title"].alias("title"), lk["_type"].alias("type"))).alias("links"),
+        F.transform(element("category"), term).alias("categories"),
+        term(element("arxiv:primary_category")).alias("primary_category"),
+        element("arxiv:comment").alias("comment"),
+        element("arxiv:journal_ref").alias("journal_ref"),
+        element("arxiv:doi").alias("doi"),
+    ]
+
+
 def read_atom_feed(spark: SparkSession, path: str, feed_category: str,
                    fetched_at: dt.datetime) -> DataFrame:
     """Read Atom XML files of one category feed fetch into feed-entry rows."""
-    xml = spark.read.format("xml").option("rowTag", "entry").schema(ATOM_ENTRY_XML).load(path)
-    return xml.select(
-        F.col("id").alias("entry_id"),
-        F.lit(feed_category).alias("feed_category"),
-        F.lit(fetched_at).cast("timestamp").alias("fetched_at"),
-        "title", "summary", "published", "updated",
-        F.transform("author", lambda a: F.struct(a["name"].alias("name"),
-                                                 a.getField("arxiv:affiliation").alias("affiliation"))).alias("authors"),
-        F.transform("link", lambda lk: F.struct(lk["_href"].alias("href"), lk["_rel"].alias("rel"),
-                                                lk["_title"].alias("title"), lk["_type"].alias("type"))).alias("links"),
-        F.transform("category", lambda c: F.struct(c["_term"].alias("term"),
-                                                   c["_scheme"].alias("scheme"))).alias("categories"),
-        F.struct(F.col("`arxiv:primary_category`._term").alias("term"),
-                 F.col("`arxiv:primary_category`._scheme").alias("scheme")).alias("primary_category"),
-        F.col("`arxiv:comment`").alias("comment"),
-        F.col("`arxiv:journal_ref`").alias("journal_ref"),
-        F.col("`arxiv:doi`").alias("doi"),
-    )
+    xml = spark.read.format("xml").options(rowTag="entry", **XML_OPTIONS).schema(ATOM_ENTRY_XML).load(path)
+    entry_id, *others = entry_fields()
+    return xml.select(entry_id, F.lit(feed_category).alias("feed_category"),
+                      F.lit(fetched_at).cast("timestamp").alias("fetched_at"), *others)
+
+
+def read_atom_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Whole Atom documents landed under ``path``, one row each.
+
+    A document says itself which category it lists (``category``) and when it
+    was fetched (``updated``). ``_corrupt_record`` has the text of a document
+    that is no well-formed XML.
+    """
+    return spark.read.format("xml").options(rowTag="feed", **XML_OPTIONS).schema(ATOM_FEED_XML).load(path)
+
+
+def document_entries(documents: DataFrame) -> DataFrame:
+    """Feed-entry rows of whole documents."""
+    entries = documents.select(F.get("category", 0)["_term"].alias("feed_category"),
+                               parse_landing_timestamp(F.col("updated")).alias("fetched_at"), F.explode("entry").alias("entry"))
+    entry_id, *others = entry_fields("entry.")
+    return entries.select(entry_id, "feed_category", "fetched_at", *others)
 
 
-def feed_entries_to_papers(entries: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def feed_entries_to_papers(entries: DataFrame, now: dt.datetime | None = None, keep: list[str] | None = None) -> DataFrame:
     """One landing paper per feed row.
 
     The id is the text after the last '/' of the entry URL, the summary is
     the abstract, the PDF link is the first link titled 'pdf', and the whole
     entry (its own fields, nulls included, not the fetch's category and
-    time) is kept as JSON.
+    time) is kept as JSON. ``keep`` names entry columns to carry along.
     """
     entry_cols = [c for c in entries.columns if c not in FETCH_COLUMNS]
     pdf = F.filter("links", lambda lk: lk["title"] == "pdf")
@@ -83,7 +120,7 @@ def feed_entries_to_papers(entries: DataFrame, now: dt.datetime | None = None) -
         parse_landing_timestamp(F.col("updated")).alias("updated_date"),
         F.get(pdf, 0)["href"].alias("pdf_url"),
         F.to_json(F.struct(*entry_cols), {"ignoreNullFields": "false"}).alias("raw_json"),
-        now_literal(now).alias("ingested_at"),
+        now_literal(now).alias("ingested_at"), *(keep or []),
     )
 
 
