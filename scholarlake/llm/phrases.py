@@ -8,7 +8,7 @@ phrases of ``MAX_WORDS`` words that lead from one node to the next.
    it. Tasks combine equal grams before they are shuffled, by node.
 2. Every occurrence of a shorter phrase either flows on along an edge or stops
    at the end of a piece. Its count is therefore the flow out of its node plus
-   the grams that end there; the flow of all words is the size of the language.
+   the grams that end there.
 3. Frequent edges are compacted: nodes with one way in and one way out
    disappear inside paths. Edges are read off the paths again for scoring.
 """
@@ -31,7 +31,6 @@ STOP = b"."
 PIECES = ASCII_LOWER.translate(bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)))
 #: Words a task combines before it hands their grams on; bounds its memory.
 HELD_WORDS = 2_000_000
-GRAM = "lang string, node string, next string, n long"
 
 
 def combine(words: np.ndarray, names: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
@@ -59,17 +58,22 @@ def combine(words: np.ndarray, names: list[bytes]) -> tuple[pa.Array, pa.Array,
 
 
 def grams(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """(lang, node, next, n): grams of all pieces, combined within tasks."""
+    """(lang, node, next, n): grams of all pieces, combined within tasks; an empty node counts all words."""
+    gram = pa.schema([("lang", pa.string()), ("node", pa.string()), ("next", pa.string()), ("n", pa.int64())])
+
     def run(batches):
         held, size = {}, 0
 
         def flush():
             for lang, (numbers, parts) in held.items():
-                node, after, n = combine(np.concatenate(parts), list(numbers))
+                words = np.concatenate(parts)
+                yield pa.RecordBatch.from_pylist([{"lang": lang, "node": "", "next": None, "n": int(np.count_nonzero(words))}],
+                                                 schema=gram)
+                node, after, n = combine(words, list(numbers))
                 for a in range(0, len(n), 100_000):
                     part = slice(a, a + 100_000)
                     langs = pa.array([lang], pa.string()).take(pa.array(np.zeros(len(n[part]), np.int32)))
-                    yield pa.RecordBatch.from_arrays([langs, node[part], after[part], pa.array(n[part])], ["lang", "node", "next", "n"])
+                    yield pa.RecordBatch.from_arrays([langs, node[part], after[part], pa.array(n[part])], schema=gram)
 
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -89,7 +93,7 @@ def grams(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
         yield from flush()
 
     rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
-    return rows.mapInArrow(run, GRAM)
+    return rows.mapInArrow(run, "lang string, node string, next string, n long")
 
 
 def words_of(phrase: str, first: int, n: Column | int) -> Column:
@@ -108,16 +112,18 @@ def flows(found: DataFrame, min_count: int) -> DataFrame:
     its edges and its flow are complete, so rare ones go before anything else
     is shuffled.
     """
-    # Filtering by an aggregate leaves the shuffle alike for edges and nodes, so Spark runs it once.
-    edges = (found.repartition("lang", "node").groupBy("lang", "node", "next")
-             .agg(F.sum("n").alias("n"), F.count("next").alias("flows_on")))
+    dealt = found.repartition("lang", "node")
+    # Both branches use every column of the shuffle, so Spark runs it once.
+    edges = dealt.groupBy("lang", "node", "next").agg(F.sum("n").alias("n"), F.count("next").alias("flows_on"))
     longest = edges.filter((F.col("n") >= min_count) & (F.col("flows_on") > 0))
-    nodes = edges.groupBy("lang", "node").agg(F.sum("n").alias("n"))
-    # The first words of a node, itself included where a piece ended early; whole nodes only when frequent.
-    begins = F.array_distinct(F.array(F.lit(""), *[F.substring_index("node", " ", k) for k in range(1, MAX_WORDS - 1)],
-                                      F.when(F.col("n") >= min_count, F.col("node"))))
-    shorter = (nodes.select("lang", F.explode(F.array_compact(begins)).alias("phrase"), "n")
-               .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    flow, ended = F.sum(F.when(F.col("next").isNotNull(), F.col("n"))), F.sum(F.when(F.col("next").isNull(), F.col("n")))
+    nodes = dealt.groupBy("lang", "node").agg((F.coalesce(flow, F.lit(0)) + F.coalesce(ended, F.lit(0))).alias("n"))
+    # The first words of a node, all of them where a piece ended early; whole nodes only when frequent.
+    begins = [F.substring_index("node", " ", k) for k in range(1, MAX_WORDS - 1)]
+    more = [F.when(longer != shorter, longer) for shorter, longer in zip(begins, begins[1:])]
+    whole = F.when((F.col("n") >= min_count) & (F.col("node") != begins[-1]), F.col("node"))
+    shorter = (nodes.select("lang", F.explode(F.array(begins[0], *more, whole)).alias("phrase"), "n")
+               .filter(F.col("phrase").isNotNull()).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
                .filter((F.col("n") >= min_count) | (F.col("phrase") == "")))
     return longest.select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), "n").unionByName(shorter)
 
