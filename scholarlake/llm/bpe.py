@@ -30,7 +30,7 @@ from scholarlake.llm.common import text_function
 #: The split pattern the rank files were made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces of text remembered by one task.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 100_000
 #: Byte b is written as the letter with this code point plus b.
 BYTE_LETTER = 0x100
 TO_LETTERS = {b: BYTE_LETTER + b for b in range(256)}

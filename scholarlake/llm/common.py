@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ def text_function(schema: str, start: Callable[[], Callable[[list], pd.DataFrame
         work = start()
         for texts in batches:
             yield work([t if isinstance(t, str) else None for t in texts.tolist()])
+        # Workers are reused: hand memory back before another job's task starts in this one.
+        pa.default_memory_pool().release_unused()
     return F.pandas_udf(run, schema)
 
 
