@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarlake.functions import json as J
 from scholarlake.functions.dates import date_text, export_text
 from scholarlake.schemas import RAW_COLUMNS
-from scholarlake.session import remove_own_folder
+from scholarlake.session import checkpoint, remove_own_folder
 
 NULL_TOKENS = ["null", "none", ""]  # compared lower-cased, untrimmed
 
@@ -50,14 +50,18 @@ def flatten_for_export(df: DataFrame) -> DataFrame:
 def export_parquet(df: DataFrame, path: str, chunk_size: int = 400) -> DataFrame:
     """Write flat text rows as Parquet files of at most ``chunk_size`` rows and
     return what the folder holds. An empty table leaves no data file."""
-    flat = flatten_for_export(df)
+    return write_chunks(flatten_for_export(df), path, chunk_size)
+
+
+def write_chunks(flat: DataFrame, path: str, chunk_size: int) -> DataFrame:
+    """Write rows as Parquet files of at most ``chunk_size`` rows; no rows leave no data file."""
     flat.write.mode("overwrite").option("maxRecordsPerFile", chunk_size).parquet(path)
-    reader = df.sparkSession.read.schema(flat.schema)
+    reader = flat.sparkSession.read.schema(flat.schema)
     written = reader.parquet(path)
     if written.isEmpty():
         # Spark writes one file without rows to keep the schema.
         for file in written.inputFiles():
-            remove_own_folder(df.sparkSession, file)
+            remove_own_folder(flat.sparkSession, file)
         written = reader.parquet(path)
     return written
 
@@ -96,10 +100,19 @@ def render_csv_text(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def csv_line(columns: list[str]) -> F.Column:
+    """One CSV record: values quoted, quotes inside doubled, null an empty field without quotes."""
+    quoted = [F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"')) for c in columns]
+    return F.concat_ws(",", *[F.coalesce(value, F.lit("")) for value in quoted])
+
+
 def write_csv_dump(raw: DataFrame, path: str) -> None:
-    """Write a headed UTF-8 CSV dump; quotes inside values are doubled and
-    nulls are empty unquoted fields."""
-    render_csv_text(raw).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a headed UTF-8 CSV dump with every value quoted; nulls are empty unquoted fields."""
+    line = csv_line(RAW_COLUMNS)
+    # A task writes one file; its rows are numbered from a multiple of 2 ** 33.
+    first = F.monotonically_increasing_id() % (1 << 33) == 0
+    headed = F.when(first, F.concat(F.lit(",".join(RAW_COLUMNS) + "\n"), line)).otherwise(line)
+    render_csv_text(raw).select(headed.alias("value")).write.mode("overwrite").text(path)
 
 
 def csv_dump_scan(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -109,6 +122,48 @@ def csv_dump_scan(spark: SparkSession, path: str, columns: list[str] | None = No
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, block, record, text): the records of CSV files, headers included, however large a file is.
+
+    Files are read in blocks by many tasks. A line break belongs to a value
+    when the quotes before it are odd in number, so quotes are counted per
+    block first, then per line within its block. Only records that cross the
+    border of a block are put together from pieces of several blocks.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")).select(
+        "file", "block", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"))
+    in_block = Window.partitionBy("file", "block").orderBy("at")
+    inside = (F.col("quotes_before") + F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) % 2
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda line: line["value"]), "\n")
+    pieces = checkpoint(lines.join(blocks, ["file", "block"]).withColumn("begins", 1 - inside)
+                        .withColumn("record", F.sum("begins").over(in_block))
+                        .groupBy("file", "block", "record").agg(text.alias("text")), spark, "csv-records")
+
+    # Record 0 of a block continues the last record that began in an earlier one.
+    last = pieces.groupBy("file", "block").agg(F.max("record").alias("last"))
+    home = F.last(F.when(F.col("last") > 0, F.struct("block", F.col("last").alias("record"))), ignorenulls=True).over(earlier)
+    placed = pieces.join(last.withColumn("home", home), ["file", "block"])
+    border = F.col("record").isin(0) | (F.col("record") == F.col("last"))
+    own = F.struct("block", "record")
+    joined = (placed.filter(border).withColumn("home", F.when(F.col("record") == 0, F.col("home")).otherwise(own))
+              .groupBy("file", "home").agg(F.array_sort(F.collect_list(F.struct("block", "text"))).alias("parts"))
+              .select("file", "home.block", "home.record", F.array_join("parts.text", "\n").alias("text")))
+    return placed.filter(~border).select("file", "block", "record", "text").unionByName(joined)
+
+
+def large_csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Like :func:`csv_dump_scan`, but one large file is read by many tasks."""
+    schema = ", ".join(f"`{c}` string" for c in (columns or RAW_COLUMNS))
+    data = csv_records(spark, path).filter((F.col("block") > 0) | (F.col("record") > 1))
+    options = {**CSV_OPTIONS, "header": "false", "nullValue": CSV_NULL_TOKEN, "mode": "FAILFAST", "maxCharsPerColumn": "-1"}
+    return data.select(F.from_csv("text", schema, options).alias("row")).select("row.*")
+
+
 def parse_list_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """JSON array text of strings and nulls becomes a list; anything else []."""
     empty = F.array().cast("array<string>")

@@ -32,6 +32,15 @@ def csv_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return export.csv_dump_scan(spark, out)
 
 
+def export_from_dump(spark: SparkSession, dump: str, out: str | None = None, chunk_size: int = 400) -> DataFrame:
+    """Convert a headed CSV dump of the raw table into Parquet files of at most ``chunk_size`` rows.
+
+    Values that spell out a null become nulls; all else stays the text it is.
+    """
+    rows = export.normalize_null_tokens(export.large_csv_scan(spark, dump))
+    return export.write_chunks(rows, out or new_work_dir(spark, "export"), chunk_size)
+
+
 def parse_list_columns(spark: SparkSession, root: str) -> DataFrame:
     """Read the list columns of a CSV dump back into lists."""
     text = csv_dump_roundtrip(spark, root)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.operators import export, merge, storage
 from scholarlake.operators.refine import clean_papers
+from scholarlake.plans import export as export_jobs
 from scholarlake.plans import ingest
 from scholarlake.sources import feeds
 from tests.builders import raw_df, raw_row, ts
@@ -69,6 +70,36 @@ def test_csv_round_trip_is_exact(spark, tmp_dir):
     assert got["e0000"] == ["Doe, J.", "Ann"] and got["e0003"] == [] and got["e0004"] == []
 
 
+def test_csv_dump_quotes_every_value(spark, tmp_dir):
+    raw = raw_df(spark, [raw_row("a1", 2020, [], None, None, title='say "hi"')]).coalesce(1)
+    export.write_csv_dump(raw, f"{tmp_dir}/dump")
+    text = "".join(open(f"{tmp_dir}/dump/{name}").read() for name in os.listdir(f"{tmp_dir}/dump") if name.startswith("part"))
+    assert text.startswith('batch_id,ingestion_date,arxiv_id,title,abstract,authors,categories,')
+    assert '\n"b1","2024-06-01","a1","say ""hi""",,"[]",,' in text
+
+
+def test_one_large_csv_file_in_many_blocks(spark, tmp_dir):
+    # Made-up values of up to a thousand characters, full of quotes, commas and line breaks, over blocks of 300 bytes.
+    texts = ["", "null", ' "\n', '\r\n,"",\n\n', "é\n" * 500, '"', "\n", "plain", "NONE", " null"]
+    rows = [raw_row(f"{i:03d}", 2020, ["A\nB"], ["x"], title=texts[i % 10], batch=texts[i // 10]) for i in range(100)]
+    export.write_csv_dump(raw_df(spark, rows).coalesce(1), f"{tmp_dir}/dump")
+    expected = export.normalize_null_tokens(export.render_csv_text(raw_df(spark, rows))).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        found = export_jobs.export_from_dump(spark, f"{tmp_dir}/dump", f"{tmp_dir}/out", chunk_size=7)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, expected), key=repr)
+    assert max(r["count"] for r in found.groupBy(F.col("_metadata.file_path")).count().collect()) <= 7
+
+
+def test_empty_dump_leaves_no_files(spark, tmp_dir):
+    export.write_csv_dump(raw_df(spark, []), f"{tmp_dir}/dump")
+    found = export_jobs.export_from_dump(spark, f"{tmp_dir}/dump", f"{tmp_dir}/out")
+    assert found.count() == 0 and not found.inputFiles()
+
+
 def test_parse_list_columns_tolerates_bad_text(spark):
     df = spark.createDataFrame([("a", '["x", null]'), ("b", "[1, 2]"), ("c", "not json"), ("d", None),
                                 ("e", "[]"), ("f", '{"a": 1}')], "k string, v string")
