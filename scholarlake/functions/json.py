@@ -30,15 +30,18 @@ def text_field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+# From the end of the last match, all that is no number, strings as a whole, and then a number.
+NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[0-9.eE+-]*+)'
+
+
 def received_text(text: Column, v: Column, path: str) -> Column:
     """A field of the JSON ``text`` that was parsed as ``v``, a number exactly as written there.
 
-    Quotes inside JSON strings are escaped, so an unescaped key followed by a
-    number is that field; of a repeated key the last one counts.
+    Parsing turns 1.50 into 1.5. A number is therefore read by the same path
+    from a copy of the text in which every number stands in quotes.
     """
-    name = path.rsplit(".", 1)[-1]
-    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?\d[0-9.eE+-]*)'), 1)
-    return F.when(is_number(field(v, path)), F.try_element_at(written, F.lit(-1))).otherwise(text_field(v, path))
+    quoted = parse(F.regexp_replace(text, NUMBER, '$1"$2"'))
+    return F.when(is_number(field(v, path)), text_field(quoted, path)).otherwise(text_field(v, path))
 
 
 def is_number(v: Column) -> Column:

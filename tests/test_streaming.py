@@ -219,3 +219,15 @@ def test_numbers_and_repeated_keys_as_received(spark):
     rows = spark.createDataFrame([(0, i, None, None, v) for i, v in enumerate(values)], MESSAGES)
     found = decode.decode_messages(rows).orderBy("msg_offset").collect()
     assert [(r.status, r.batch_id, r.arxiv_id) for r in found] == [("ok", "2301.00010", "1e3"), ("ok", "b", "x")]
+
+
+def test_numbers_come_from_their_own_place(spark):
+    # Made-up envelopes whose paper, strings and lists repeat the names and forms of envelope numbers.
+    noisy = '"title": "say \\"batch_id\\": 3, \\\\", "authors": ["-4"], "raw_json": "' + '\\"batch_id\\": 1, ' * 20_000 + '"'
+    texts = ['{"batch_id": 12, "timestamp": 5, "paper": {"batch_id": 99, "timestamp": 7, "title": 1.50}}',
+             '{"x": [1, {"batch_id": 8}], "batch_id":-1.20e+3 , "timestamp": "6", "paper": {' + noisy + ', "pdf_url": 0.10}}']
+    df = spark.createDataFrame([(0, i, None, None, text) for i, text in enumerate(texts)], MESSAGES)
+    first, second = decode.decode_messages(df).orderBy("msg_offset").collect()
+    assert (first.batch_id, first.envelope_ts, first.title) == ("12", "5", "1.50")
+    assert (second.batch_id, second.envelope_ts, second.pdf_url, second.authors) == ("-1.20e+3", "6", "0.10", ["-4"])
+    assert second.title == 'say "batch_id": 3, \\'
