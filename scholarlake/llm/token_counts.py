@@ -1,13 +1,15 @@
 """Token counts of texts without token ids.
 
 Texts are cut at spaces, where the tokenizer splits anyway. Each distinct
-pre-token is tokenised once and only its number of pieces is kept; a text's
-count is the sum over its pre-tokens of frequency times pieces. Frequencies
-and piece counts meet inside the task that read the text, so nothing is
+pre-token is tokenised once and only its number of pieces is kept. Every text
+becomes a table of its pre-tokens and their frequencies, which is joined to
+the piece counts; the text's count is the sum of frequency times pieces. Both
+sides of the join meet inside the task that read the text, so nothing is
 shuffled.
 """
 
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -42,10 +44,10 @@ class PieceCounts:
         """Tokens per text; null is an empty text."""
         if len(self.pieces) > CACHE_SIZE:
             self.pieces = {"": 0}
-        split = [t.split(" ") if t else [] for t in texts]
-        self.learn(set().union(*split))
+        frequencies = [Counter(t.split(" ")) if t else {} for t in texts]
+        self.learn(set().union(*frequencies))
         pieces = self.pieces
-        return np.array([sum([pieces[w] for w in words]) for words in split], np.int64)
+        return np.array([sum([n * pieces[word] for word, n in words.items()]) for words in frequencies], np.int64)
 
 
 def count_tokens(text: Column, spark: SparkSession, tokenizer_path: str) -> Column:

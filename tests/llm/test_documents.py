@@ -244,6 +244,14 @@ def test_licenses(spark):
     assert licenses.scan_licenses(docs, licenses.notice_table(spark).limit(0)).count() == 0
 
 
+def test_license_tags(spark):
+    """Made-up file heads: a tag of four words has one short shingle of its own."""
+    rows = [(i, f"/* SPDX-License-Identifier: {name} */ int x;") for i, name in enumerate(licenses.IDENTIFIERS)]
+    rows += [(90, "SPDX-License-Identifier:"), (91, "the license identifier MIT")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.notice_table(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(licenses.IDENTIFIERS))
+
+
 def test_licenses_at_every_position(spark):
     """Windows cut a notice at some positions; one of them always holds it whole."""
     notices = {name: texts[-1] for name, texts in licenses.NOTICES.items() if name in ("MIT", "GPL-3.0", "GPL-2.0")}
