@@ -1,5 +1,7 @@
 """Helpers shared by the document operators."""
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -20,6 +22,15 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand free memory back to the system: workers are reused and would hold it through later jobs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_function(schema: str, start: Callable[[], Callable[[list], pd.DataFrame]]) -> Callable[[Column], Column]:
     """A column function over whole texts.
 
@@ -31,8 +42,9 @@ def text_function(schema: str, start: Callable[[], Callable[[list], pd.DataFrame
         work = start()
         for texts in batches:
             yield work([t if isinstance(t, str) else None for t in texts.tolist()])
-        # Workers are reused: hand memory back before another job's task starts in this one.
-        pa.default_memory_pool().release_unused()
+        # Tables and caches go first, or their memory would stay in use.
+        del work
+        release_memory()
     return F.pandas_udf(run, schema)
 
 
