@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on what the one before
 kept. All but the last return the columns of ``docs``. Every row is judged by
 itself, so repeated and null ids lose no text. An empty table passes through
-all stages, and null texts count as empty.
+all stages, and null texts count as empty. Stages can also be called one by
+one, so each bounds the batches of text that reach its Python workers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from scholarlake.session import checkpoint, read_table
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: those without letters, whether or not any document names its language."""
+    bound_batches(spark)
     model = language.train(docs, "doc_id", "text", "lang")
     if not model[0]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -36,6 +38,7 @@ def keep_one(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a number of its own for every row, written out so that it stays."""
+    bound_batches(spark)
     return checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()), spark, "numbered")
 
 
@@ -55,12 +58,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark passage."""
+    bound_batches(spark)
     found = decontaminate.find_benchmark(F.col("text"), read_table(spark, sf_dir, "benchmark"))
     return docs.filter(F.size(found["spans"]) == 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left, and whether the bytes decoded from them are its text."""
+    bound_batches(spark)
     tokens = bpe.ship(spark, tokenizer_file(RANK_FILE))
     return (docs.select("doc_id", "text", bpe.round_trip(F.col("text"), tokens).alias("coded"))
             .select("doc_id", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
@@ -78,7 +83,6 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the stored documents; each result is written to the shared work folder and read again."""
-    bound_batches(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir), spark, name.replace(" ", "-"))
