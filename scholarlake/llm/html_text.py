@@ -11,6 +11,7 @@ some length that is not mostly links is main text.
 
 import html
 import re
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -19,6 +20,8 @@ from scholarlake.llm.common import text_function
 
 #: Characters from which a block can be main text without stop words, and from which their density alone makes it so.
 SHORT, LONG = 70, 200
+#: Links in a run of linked blocks that make it a menu inside a main element.
+MENU = 3
 #: Share of stop words that running text reaches, and share of linked characters that menus exceed.
 STOP_DENSITY, LINK_DENSITY = 0.3, 0.5
 #: Function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Swedish, Danish and Norwegian, Polish,
@@ -91,6 +94,15 @@ AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor(?:ed|s)?|promo|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer"
     r"|(?:site|page)-header|cookies?|consent|notice|newsletter|subscribe|share|social|related|comments?|comment-\w+"
     r"|popup|modal|login|search|complementary|contentinfo)(?=$|[\s_-])", re.I)
+#: Whole names that say so inside a main element, where parts of names often speak of the content.
+WHOLE_NAMES = re.compile(
+    r"(?:ads?|advert|advertisement|banner|sponsored|promo|nav|navbar|navigation|menu|breadcrumbs?|sidebar|cookies?|consent"
+    r"|notice|newsletter|subscribe|share|social|related|comments?|popup|modal|login|search|complementary|contentinfo)"
+    r"(?:[_-](?:area|articles|bar|block|body|box|buttons|container|form|links|list|notice|posts|section|slot|thread|unit"
+    r"|widget|wrapper))*", re.I)
+#: Elements that names can mark inside a main element, and those whose id is an anchor and marks nothing.
+CONTAINERS = frozenset("article div dl main ol section table ul".split())
+ANCHORS = frozenset("article main section".split())
 MAIN = frozenset("article main".split())
 BLOCKS = AROUND | MAIN | frozenset("""
 address blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head header hr html li
@@ -99,20 +111,33 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 MARKUP = re.compile(
     r"<!--(?:.*?-->|.*\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*))>"
     r"|<[a-zA-Z/!?][^>]*>", re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Block:
-    """Text of one block, how much of it is linked, its main element (0: none) and whether it stands in boilerplate."""
+    """Text of one block, how much of it is linked by how many links, its main element (0: none), and whether it stands in boilerplate."""
 
     def __init__(self, main: int, around: bool):
-        self.parts, self.linked, self.main, self.around = [], 0, main, around
+        self.parts, self.linked, self.links, self.main, self.around = [], 0, 0, main, around
 
     def close(self) -> bool:
         self.text = " ".join(html.unescape("".join(self.parts)).split())
         return bool(self.text)
 
 
+def named_around(name: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's names mark it as boilerplate.
+
+    Outside main elements any word of a name counts. Inside, only the whole
+    name of a container does.
+    """
+    names = [(key.lower(), "".join(values)) for key, *values in NAMES.findall(attributes)]
+    if not inside:
+        return any(AROUND_NAMES.search(value) for _, value in names)
+    return name in CONTAINERS and any(WHOLE_NAMES.fullmatch(word) for key, value in names
+                                      if key != "id" or name not in ANCHORS for word in value.split())
+
+
 def blocks(page: str) -> list[Block]:
     """Blocks with text, in page order. Unclosed elements end where a main element opens or closes."""
     found, main, mains, around, depth, link, at = [], 0, 0, "", 0, False, 0
@@ -131,13 +156,14 @@ def blocks(page: str) -> list[Block]:
             at = close.end() if close else len(page)
         elif name == "a":
             link = not end
+            block.links += link
         elif name == "br":
             block.parts.append(" ")
         if name not in BLOCKS and not (around and name == around):
             continue
-        names = "" if end else " ".join("".join(n) for n in NAMES.findall(tag["rest"] or ""))
         boiler = not end and name not in VOID and name not in ("body", "html") and (
-            name in AROUND or name == "header" and not main or bool(AROUND_NAMES.search(names)))
+            name in AROUND or name == "header" and not main
+            or named_around(name, tag["rest"] or "", bool(main) or name in MAIN))
         if around and name == around:
             depth += -1 if end else 1
             around = around if depth else ""
@@ -156,10 +182,19 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def first_label(block: Block) -> bool | None:
+def in_menus(found: list[Block]) -> list[bool]:
+    """For every block, whether it is mostly links; inside a main element, only in a run with enough links for a menu."""
+    out = []
+    for (main, linked), run in groupby(found, lambda b: (b.main, b.linked > LINK_DENSITY * len(b.text))):
+        run = list(run)
+        out += [linked and (not main or sum(b.links for b in run) >= MENU)] * len(run)
+    return out
+
+
+def first_label(block: Block, in_menu: bool) -> bool | None:
     """True for main text, False for boilerplate, None when the block alone does not tell."""
     size = len(block.text)
-    if block.around or block.linked > LINK_DENSITY * size:
+    if block.around or in_menu:
         return False
     words = block.text.lower().split()
     dense = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
@@ -176,7 +211,7 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     if any(b.main and not b.around for b in found):
         found = [b for b in found if b.main]
-    labels = [first_label(b) for b in found]
+    labels = [first_label(b, menu) for b, menu in zip(found, in_menus(found))]
     if True not in labels:
         labels = [True if label is None and len(b.text) >= SHORT else label for b, label in zip(found, labels)]
 

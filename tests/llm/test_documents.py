@@ -334,6 +334,20 @@ def test_paragraphs_with_few_known_stop_words_stay(name):
     assert text in html_text.main_text(f"<body>{menu}<p>{story}</p><p>{text}</p><p>{story}</p>{menu}</body>")
 
 
+def test_names_inside_articles_drop_only_boilerplate():
+    # A made-up article whose names speak of its content, with a menu, shares and comments inside.
+    kept = ['<h2 id="related-work">Related work</h2>', '<h2 id="social-history">Social history</h2>',
+            '<section id="search"><p>How a search begins.</p></section>', '<p class="share-price">It rose to 12.</p>',
+            '<div class="notice-period">Three months.</div>', '<p><a href="/a">The whole paragraph is one link</a></p>']
+    dropped = ['<div class="comments"><p>First reader!</p></div>', '<div id="comment-list">Second reader!</div>',
+               '<nav><a href="/">Home</a></nav>', '<div class="social share-buttons"><a href="/s">Share</a></div>',
+               '<ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li><li><a href="/3">Three</a></li></ul>']
+    story = "<p>" + "This is the story of a town by the sea and of the people who live in it. " * 4 + "</p>"
+    page = f"<body><article id='social-club'>{story}{''.join(kept)}{story}{''.join(dropped)}</article></body>"
+    plain = [re.sub("<[^>]*>", "", part).strip() for part in (story, *kept, story)]
+    assert html_text.main_text(page) == "\n".join(plain)
+
+
 def test_pages_keep_whole_articles(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for row in jobs.extract_pages(spark, sf001).collect():
