@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.operators import analytics, graph, text
+from scholarlake.operators import analytics, communities, graph, text
 from scholarlake.operators.storage import overwrite_table
 from scholarlake.plans.common import clean
 from scholarlake.session import new_work_dir
@@ -179,6 +179,14 @@ def author_adjacency(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_adjacency(graph.author_coauthor_edges(graph.coauthor_pairs(clean(spark, root))))
 
 
+def author_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Research communities: every author with the group they publish in (written as a graph-layer table)."""
+    out = new_work_dir(spark, "graph")
+    papers = overwrite_table(clean(spark, root).select("arxiv_id", "authors"), f"{out}/papers")
+    edges = overwrite_table(graph.author_coauthor_edges(graph.coauthor_pairs(papers)), f"{out}/author_coauthor_edges")
+    return overwrite_table(communities.author_communities(papers, edges), f"{out}/author_communities")
+
+
 def paper_versions(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each paper: ids that differ only in their version suffix."""
     return analytics.paper_versions(clean(spark, root))

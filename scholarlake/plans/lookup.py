@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.operators import lookup
-from scholarlake.plans.common import raw_papers
+from scholarlake.operators import lookup, ranked_search as ranking
+from scholarlake.plans.common import clean, raw_papers
+from scholarlake.session import new_work_dir
+
+#: Searches answered when a caller names none.
+SEARCHES = ("deep learning", "graph neural networks", "dark matter halo", "quantum entanglement", "language translation")
 
 
 def by_primary_category(spark: SparkSession, root: str, category: str = "cs.LG", limit: int = 20) -> DataFrame:
@@ -65,3 +69,10 @@ def freshness_by_batch(spark: SparkSession, root: str) -> DataFrame:
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Completeness, length, size and date ranges of the raw table, long form."""
     return lookup.column_profile(raw_papers(spark, root))
+
+
+def ranked_search(spark: SparkSession, root: str, searches: tuple[str, ...] = SEARCHES, k: int = 10) -> DataFrame:
+    """Best papers for each search by relevance, answered from an index written for all of them."""
+    index = new_work_dir(spark, "search-index")
+    ranking.build_index(clean(spark, root), index)
+    return ranking.search(spark, index, list(searches), k)
