@@ -48,8 +48,12 @@ def loadable(classified: DataFrame) -> DataFrame:
 
 
 def dead_letters(classified: DataFrame) -> DataFrame:
-    """Messages that do not load, with the reason."""
-    return classified.filter(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "msg_time", "value", "reason")
+    """Messages that do not load, with the reason.
+
+    Not a filter: Spark would move one below the decoding and decode every message once for each mention of a field.
+    """
+    letter = F.struct(*MESSAGE_KEY, "msg_time", "value", "reason")
+    return classified.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(letter))))
 
 
 def winners(loads: DataFrame) -> DataFrame:

@@ -231,3 +231,13 @@ def test_numbers_come_from_their_own_place(spark):
     assert (first.batch_id, first.envelope_ts, first.title) == ("12", "5", "1.50")
     assert (second.batch_id, second.envelope_ts, second.pdf_url, second.authors) == ("-1.20e+3", "6", "0.10", ["-4"])
     assert second.title == 'say "batch_id": 3, \\'
+
+
+def parses(df):
+    """How often the plan parses the text of a message."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def test_dead_letters_decode_each_message_once(spark, parts):
+    classified = ingest.classify(decode.decode_messages(spark.read.parquet(*parts), keep_value=True))
+    assert parses(ingest.dead_letters(classified)) == parses(classified) > 0
