@@ -34,13 +34,19 @@ def text_field(v: Column, path: str) -> Column:
 NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[0-9.eE+-]*+)'
 
 
-def received_text(text: Column, v: Column, path: str) -> Column:
-    """A field of the JSON ``text`` that was parsed as ``v``, a number exactly as written there.
+def quoted_numbers(text: Column, v: Column, paths: list[str]) -> Column:
+    """The JSON ``text`` parsed with every number in quotes, or null if no field of ``paths`` is a number.
 
-    Parsing turns 1.50 into 1.5. A number is therefore read by the same path
-    from a copy of the text in which every number stands in quotes.
+    Parsing turns 1.50 into 1.5; in this copy a number keeps its digits as written.
     """
-    quoted = parse(F.regexp_replace(text, NUMBER, '$1"$2"'))
+    wanted = F.lit(False)
+    for path in paths:
+        wanted = wanted | is_number(field(v, path))
+    return F.when(wanted, parse(F.regexp_replace(text, NUMBER, '$1"$2"')))
+
+
+def received_text(v: Column, quoted: Column, path: str) -> Column:
+    """A field of the parsed JSON ``v``, a number exactly as written, from ``quoted_numbers`` of the same text."""
     return F.when(is_number(field(v, path)), text_field(quoted, path)).otherwise(text_field(v, path))
 
 

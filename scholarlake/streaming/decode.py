@@ -34,16 +34,18 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     messages, text as received (a number becomes its JSON text), lists as
     arrays and dates as text. ``keep_value`` keeps the message text too.
     """
-    v = J.parse(F.col("value"))
-    status = status_of(v)
-    cols: list[Column] = [F.col(c) for c in ["msg_partition", "msg_offset", "msg_time"]]
-    cols.append(status.alias("status"))
-    cols += [J.received_text(F.col("value"), v, f"$.{f}").alias(f) for f in ENVELOPE_FIELDS]
-    cols.append(J.received_text(F.col("value"), v, "$.timestamp").alias("envelope_ts"))
-    for f in PAPER_FIELDS:
-        value = (F.try_variant_get(v, f"$.paper.{f}", "array<string>") if f in LIST_FIELDS
-                 else J.received_text(F.col("value"), v, f"$.paper.{f}"))
+    texts = {f: f"$.{f}" for f in ENVELOPE_FIELDS} | {"envelope_ts": "$.timestamp"}
+    paper = {f: f"$.paper.{f}" for f in PAPER_FIELDS}
+    numbers = [*texts.values(), *(path for f, path in paper.items() if f not in LIST_FIELDS)]
+    # Columns of their own, so that each message is parsed once and not once per field.
+    v, quoted, status = F.col("_json"), F.col("_quoted"), F.col("status")
+    parsed = (messages.withColumn("_json", J.parse(F.col("value")))
+              .withColumn("_quoted", J.quoted_numbers(F.col("value"), v, numbers)).withColumn("status", status_of(v)))
+    cols: list[Column] = [F.col(c) for c in ["msg_partition", "msg_offset", "msg_time", "status"]]
+    cols += [J.received_text(v, quoted, path).alias(f) for f, path in texts.items()]
+    for f, path in paper.items():
+        value = F.try_variant_get(v, path, "array<string>") if f in LIST_FIELDS else J.received_text(v, quoted, path)
         cols.append(F.when(status == "ok", value).alias(f))
     if keep_value:
         cols.append(F.col("value"))
-    return messages.select(*cols)
+    return parsed.select(*cols)

@@ -241,3 +241,7 @@ def parses(df):
 def test_dead_letters_decode_each_message_once(spark, parts):
     classified = ingest.classify(decode.decode_messages(spark.read.parquet(*parts), keep_value=True))
     assert parses(ingest.dead_letters(classified)) == parses(classified) > 0
+
+
+def test_decoding_parses_the_text_and_its_quoted_copy_once(spark, parts):
+    assert parses(decode.decode_messages(spark.read.parquet(*parts))) == 2
