@@ -1,6 +1,6 @@
 """Streaming jobs over ``paper_messages`` and producer jobs over the papers.
 
-The message table is read as a file stream, a bounded number of files per
+The message table is read as a file stream, a bounded number of bytes per
 trigger, with a checkpoint in a fresh shared folder; ``availableNow`` runs
 the stream until everything present has been consumed.
 """
@@ -20,14 +20,15 @@ from scholarlake.sources import messages
 from scholarlake.streaming import decode, ingest, publish, stats
 
 
-def raw_message_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """``paper_messages`` as a file stream, a bounded number of files per trigger."""
+def raw_message_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``paper_messages`` as a file stream, a bounded number of bytes or else of files per trigger."""
     use_utc(spark)
     accept_repeated_keys(spark)
-    return messages.file_messages(spark, stream_glob(root, "paper_messages"), max_files_per_trigger)
+    return messages.file_messages(spark, stream_glob(root, "paper_messages"),
+                                  max_files_per_trigger=max_files_per_trigger)
 
 
-def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``paper_messages`` as a stream of distinct messages."""
     return decode.distinct_messages(raw_message_stream(spark, root, max_files_per_trigger))
 
@@ -127,7 +128,7 @@ def live_domain_counts(spark: SparkSession, root: str, delay: str = "2 hours") -
         latest = spark.read.parquet(part).agg(F.max("newest")).first()[0]
         newest = max((t for t in (newest, latest) if t is not None), default=None)
 
-    stream = decode.decode_messages(message_stream(spark, root))
+    stream = decode.decode_messages(message_stream(spark, root, max_files_per_trigger=1))
     _run(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{counts}-checkpoint")
          .trigger(availableNow=True).start())
     return (spark.read.parquet(counts).groupBy("window_start", "window_end", "domain")

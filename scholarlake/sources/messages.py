@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from scholarlake.schemas import MESSAGES
 
 
-def file_messages(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Messages landed as Parquet files under ``path`` (a folder or a glob)."""
-    return (spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def file_messages(spark: SparkSession, path: str, max_bytes_per_trigger: int = 128 << 20,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages landed as Parquet files under ``path`` (a folder or a glob).
+
+    A trigger takes files up to ``max_bytes_per_trigger`` together, so that many
+    small files do not cost a micro-batch each, or else ``max_files_per_trigger`` of them.
+    """
+    bound = (("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+             else ("maxBytesPerTrigger", max_bytes_per_trigger))
+    return spark.readStream.schema(MESSAGES).option(*bound).parquet(path)
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int = 100,

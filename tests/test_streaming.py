@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.operators.storage import read_raw, store_raw
 from scholarlake.plans import streams
-from scholarlake.schemas import MESSAGES
+from scholarlake.schemas import MESSAGES, RAW
 from scholarlake.session import accept_repeated_keys
 from scholarlake.streaming import decode, ingest, publish, stats
 
@@ -245,3 +245,21 @@ def test_dead_letters_decode_each_message_once(spark, parts):
 
 def test_decoding_parses_the_text_and_its_quoted_copy_once(spark, parts):
     assert parses(decode.decode_messages(spark.read.parquet(*parts))) == 2
+
+
+def micro_batches(spark, job, folder, monkeypatch):
+    """Micro-batches that a job takes for made-up messages in four small files."""
+    for offset in range(4):
+        (spark.createDataFrame([(0, offset, None, None, '{"batch_id": "b"}')], MESSAGES).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/paper_messages.parquet"))
+    monkeypatch.setattr(streams, "new_work_dir", lambda spark, label: f"{folder}/work")
+    job(spark, folder)
+    return len([f for f in os.listdir(f"{folder}/work/checkpoint/commits") if f.isdigit()])
+
+
+def test_ingest_takes_small_files_together(spark, tmp_dir, monkeypatch):
+    def load(spark, folder):
+        store_raw(spark.createDataFrame([], RAW), f"{folder}/raw")
+        return streams.stream_ingest(spark, folder, f"{folder}/raw")
+
+    assert micro_batches(spark, load, tmp_dir, monkeypatch) == 1
