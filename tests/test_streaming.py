@@ -263,3 +263,7 @@ def test_ingest_takes_small_files_together(spark, tmp_dir, monkeypatch):
         return streams.stream_ingest(spark, folder, f"{folder}/raw")
 
     assert micro_batches(spark, load, tmp_dir, monkeypatch) == 1
+
+
+def test_consumer_totals_take_small_files_together(spark, tmp_dir, monkeypatch):
+    assert micro_batches(spark, streams.consumer_stats, tmp_dir, monkeypatch) == 1
