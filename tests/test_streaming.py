@@ -267,3 +267,7 @@ def test_ingest_takes_small_files_together(spark, tmp_dir, monkeypatch):
 
 def test_consumer_totals_take_small_files_together(spark, tmp_dir, monkeypatch):
     assert micro_batches(spark, streams.consumer_stats, tmp_dir, monkeypatch) == 1
+
+
+def test_batch_quality_takes_small_files_together(spark, tmp_dir, monkeypatch):
+    assert micro_batches(spark, streams.stream_quality_metrics, tmp_dir, monkeypatch) == 1
