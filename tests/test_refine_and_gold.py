@@ -151,3 +151,13 @@ def test_author_category_rows_law(clean):
     rows = analytics.author_category_rows(clean)
     expected = clean.select(F.sum(F.col("authors_count") * F.col("categories_count"))).first()[0]
     assert rows.count() == expected
+
+
+def test_edges_are_counted_where_their_pairs_are_made(spark):
+    teams = [["A", "B", "C", None, "B"], [f"n{i:03}" for i in range(90)] + ["A"], ["Z"], None, ["B", "A"]]
+    papers = spark.createDataFrame([(f"p{i}", team) for i, team in enumerate(teams)], "arxiv_id string, authors array<string>")
+    edges = graph.author_coauthor_edges(graph.coauthor_pairs(papers, by_block=True))
+    assert edges._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(edges.collect()) == sorted(graph.author_coauthor_edges(graph.coauthor_pairs(papers)).collect())
+    assert edges.filter("shared_papers > 1").collect() == [("A", "B", 2)]
+    assert "Sort" not in graph.author_adjacency(edges)._jdf.queryExecution().optimizedPlan().toString()
