@@ -160,7 +160,7 @@ def coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def author_coauthor_edges(spark: SparkSession, root: str) -> DataFrame:
     """Distinct papers shared by each author pair (written as a graph-layer table)."""
-    edges = graph.author_coauthor_edges(graph.coauthor_pairs(clean(spark, root)))
+    edges = graph.author_coauthor_edges(graph.coauthor_pairs(clean(spark, root), by_block=True))
     return overwrite_table(edges, f"{new_work_dir(spark, 'graph')}/author_coauthor_edges",
                            order=[F.desc("shared_papers"), "author1", "author2"])
 
