@@ -168,7 +168,7 @@ def author_coauthor_edges(spark: SparkSession, root: str) -> DataFrame:
 def author_network_summary(spark: SparkSession, root: str) -> DataFrame:
     """Degree and weighted degree of each author with co-authors (written as a graph-layer table)."""
     out = new_work_dir(spark, "graph")
-    edges = overwrite_table(graph.author_coauthor_edges(graph.coauthor_pairs(clean(spark, root))),
+    edges = overwrite_table(graph.author_coauthor_edges(graph.coauthor_pairs(clean(spark, root), by_block=True)),
                             f"{out}/author_coauthor_edges")
     return overwrite_table(graph.author_network_summary(edges), f"{out}/author_network_summary",
                            order=[F.desc("num_collaborators"), F.desc("collaboration_weight"), "author"])
