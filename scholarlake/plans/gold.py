@@ -128,7 +128,7 @@ def author_experts_per_category(spark: SparkSession, root: str) -> DataFrame:
 def author_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Per author: papers, active years, main primary category and co-author count."""
     papers = clean(spark, root)
-    network = graph.author_network_summary(graph.author_coauthor_edges(graph.coauthor_pairs(papers)))
+    network = graph.author_network_summary(graph.author_coauthor_edges(graph.coauthor_pairs(papers, by_block=True)))
     return analytics.author_profiles(papers, network)
 
 
