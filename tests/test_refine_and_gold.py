@@ -161,3 +161,11 @@ def test_edges_are_counted_where_their_pairs_are_made(spark):
     assert sorted(edges.collect()) == sorted(graph.author_coauthor_edges(graph.coauthor_pairs(papers)).collect())
     assert edges.filter("shared_papers > 1").collect() == [("A", "B", 2)]
     assert "Sort" not in graph.author_adjacency(edges)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_lists_are_shuffled_once_per_block_of_names(spark):
+    papers = spark.createDataFrame([("p", [f"n{i:03}" for i in range(90)])], "arxiv_id string, authors array<string>")
+    pairs = graph.coauthor_pairs(papers)
+    below = pairs._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert "_block" in below and below.count("Generate ") == 1
+    assert pairs.distinct().count() == pairs.count() == 90 * 89 // 2
