@@ -96,3 +96,21 @@ def test_recommendations_are_new_collaborators(spark):
     for r in rows:
         per_author.setdefault(r["author"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 2 for v in per_author.values())
+
+
+def test_a_large_team_adds_no_longer_lists(spark):
+    # Made-up authors: a team of 150 who all know each other, and 30 pairs. Scores of every pair are the direct products.
+    team = [(a, b, 1) for a in range(150) for b in range(150) if a != b]
+    pairs = [row for i in range(150, 210, 2) for row in ((i, i + 1, 2), (i + 1, i, 2), (i, i - 150, 1), (i - 150, i, 1))]
+    known = spark.createDataFrame([(a, b) for a, b, _ in team + pairs], "user int, item int")
+    random = np.random.default_rng(1).standard_normal((2, 210, 4)).astype(np.float32)
+    users, items = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>") for m in random)
+    found = ml.recommend_unknown(users, items, known, 3, block_rows=50).collect()
+    assert len(found) <= 210 * 3 * 5
+    scores = random[0] @ random[1].T
+    np.fill_diagonal(scores, -np.inf)
+    for a, b, _ in team + pairs:
+        scores[a, b] = -np.inf
+    for user in range(210):
+        mine = sorted((-r.score, r.item) for r in found if r.user == user)[:3]
+        assert [item for _, item in mine] == np.argsort(-scores[user], kind="stable")[:3].tolist()
