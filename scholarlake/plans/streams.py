@@ -116,24 +116,12 @@ def stream_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
 def live_domain_counts(spark: SparkSession, root: str, delay: str = "2 hours") -> DataFrame:
     """Hourly papers per domain by envelope time, all hours and late papers included.
 
-    ``late_papers`` of them came more than ``delay`` behind the newest envelope of earlier micro-batches.
+    ``late_papers`` of them came more than ``delay`` behind the newest envelope of earlier files.
     """
-    counts = f"{new_work_dir(spark, 'live-domains')}/counts"
-    newest = None
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        nonlocal newest
-        part = f"{counts}/epoch={epoch}"
-        stats.hourly_domain_counts(batch, newest, delay).write.mode("overwrite").parquet(part)
-        latest = spark.read.parquet(part).agg(F.max("newest")).first()[0]
-        newest = max((t for t in (newest, latest) if t is not None), default=None)
-
-    stream = decode.decode_messages(message_stream(spark, root, max_files_per_trigger=1))
-    _run(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{counts}-checkpoint")
-         .trigger(availableNow=True).start())
-    return (spark.read.parquet(counts).groupBy("window_start", "window_end", "domain")
-            .agg(F.sum("papers").alias("papers"), F.sum("late_papers").alias("late_papers"))
-            .orderBy("window_start", "domain"))
+    file = F.struct(F.col("_metadata.file_modification_time").alias("time"), F.col("_metadata.file_path").alias("path"))
+    arrived = raw_message_stream(spark, root).withColumn("arrival", file)
+    events = decode.decode_messages(arrived, keep=["arrival"]).select(*decode.MESSAGE_KEY, "arrival", "status", "envelope_ts", "domain")
+    return stats.hourly_domain_counts(_stored(events, new_work_dir(spark, "live-domains")), delay).orderBy("window_start", "domain")
 
 
 def encode_envelopes(spark: SparkSession, root: str, session_id: str = "scholarlake",

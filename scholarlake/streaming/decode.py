@@ -27,12 +27,13 @@ def status_of(v: Column) -> Column:
     return F.when(~J.is_object(v), "malformed").when(empty, "empty").otherwise("ok")
 
 
-def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_value: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Label each message ok, empty or malformed and unwrap envelope and paper.
 
     Envelope fields come from any JSON object; paper fields only for ok
     messages, text as received (a number becomes its JSON text), lists as
-    arrays and dates as text. ``keep_value`` keeps the message text too.
+    arrays and dates as text. ``keep_value`` keeps the message text too,
+    and ``keep`` names further columns to carry along.
     """
     texts = {f: f"$.{f}" for f in ENVELOPE_FIELDS} | {"envelope_ts": "$.timestamp"}
     paper = {f: f"$.paper.{f}" for f in PAPER_FIELDS}
@@ -48,4 +49,4 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
         cols.append(F.when(status == "ok", value).alias(f))
     if keep_value:
         cols.append(F.col("value"))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *(keep or []))

@@ -2,16 +2,17 @@
 
 The counters are streaming aggregations: their state holds one row per key
 (one row in all for the consumer totals, one per producer batch), never the
-messages themselves. Hourly counts are made per micro-batch and added up.
+messages themselves. Hourly counts are made from the stored event times of all messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import parse_landing_timestamp
 from scholarlake.operators.quality import percent, quality_level
+from scholarlake.streaming.decode import MESSAGE_KEY
 
 
 def consumer_totals(classified: DataFrame) -> DataFrame:
@@ -45,20 +46,21 @@ def with_rate(per_batch: DataFrame) -> DataFrame:
     return per_batch.withColumn("validation_rate", rate).withColumn("quality_level", quality_level(rate))
 
 
-def hourly_domain_counts(decoded: DataFrame, newest: int | None, delay: str = "2 hours") -> DataFrame:
-    """Papers per domain and hour of the envelope's event time, in one micro-batch of distinct messages.
+def hourly_domain_counts(decoded: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Papers per domain and hour of the envelope's event time, each message once however often it came.
 
-    The watermark lies ``delay`` behind ``newest``, the latest event time of
-    earlier micro-batches in microseconds. Papers behind it count in their
-    hour and once more as ``late_papers``. ``newest`` in the result is the
-    latest event time of each group.
+    ``arrival`` orders the files that brought the messages. The watermark of a
+    file lies ``delay`` behind the latest event time of all earlier files.
+    Papers behind it count in their hour and once more as ``late_papers``.
     """
-    time = F.col("event_time")
-    watermark = F.timestamp_micros(F.lit(newest).cast("long")) - F.expr(f"INTERVAL {delay}")
     timed = (decoded.filter(F.col("status") == "ok").withColumn("event_time", parse_landing_timestamp(F.col("envelope_ts")))
-             .filter(time.isNotNull()))
-    return (timed.groupBy(F.window("event_time", "1 hour"), F.col("domain"))
-            .agg(F.count(F.lit(1)).alias("papers"), F.count_if(time < watermark).alias("late_papers"),
-                 F.max(F.unix_micros(time)).alias("newest"))
+             .filter(F.col("event_time").isNotNull()))
+    first = (timed.groupBy(*MESSAGE_KEY).agg(F.min(F.struct("arrival", "event_time", "domain")).alias("m")).select("m.*"))
+    # One row per file, so a single task can put them in order.
+    earlier = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (timed.groupBy("arrival").agg(F.max("event_time").alias("newest"))
+             .select("arrival", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark")))
+    return (first.join(F.broadcast(marks), "arrival").groupBy(F.window("event_time", "1 hour"), F.col("domain"))
+            .agg(F.count(F.lit(1)).alias("papers"), F.count_if(F.col("event_time") < F.col("watermark")).alias("late_papers"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "domain", "papers", "late_papers", "newest"))
+                    "domain", "papers", "late_papers"))

@@ -271,3 +271,7 @@ def test_consumer_totals_take_small_files_together(spark, tmp_dir, monkeypatch):
 
 def test_batch_quality_takes_small_files_together(spark, tmp_dir, monkeypatch):
     assert micro_batches(spark, streams.stream_quality_metrics, tmp_dir, monkeypatch) == 1
+
+
+def test_hourly_counts_take_small_files_together(spark, tmp_dir, monkeypatch):
+    assert micro_batches(spark, streams.live_domain_counts, tmp_dir, monkeypatch) == 1
