@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scholarlake.operators import export, merge, storage
 from scholarlake.operators.refine import clean_papers
 from scholarlake.plans import export as export_jobs
-from scholarlake.plans import ingest
+from scholarlake.plans import ingest, layers
 from scholarlake.sources import feeds
 from tests.builders import raw_df, raw_row, ts
 
@@ -236,3 +236,13 @@ def test_loads_read_only_touched_batches(spark, tmp_dir):
     assert {(r.batch_id, r.arxiv_id) for r in merged.collect()} == {("002", "p1"), ("002", "p2")}
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ = 002", plan)
+
+
+def test_long_author_lists_are_shuffled_once_a_paper(spark, tmp_dir, monkeypatch):
+    # One made-up paper of 1,500 authors: its silver rows hold 1,500 lists of 1,500 names.
+    raw_df(spark, [raw_row("x", 2020, [f"Author {i}" for i in range(1500)], ["c"])]).write.parquet(f"{tmp_dir}/papers_raw.parquet")
+    laid_out = []
+    real = layers.by_partition
+    monkeypatch.setattr(layers, "by_partition", lambda df, columns: laid_out.append(df.count()) or real(df, columns))
+    found = {r.layer: r.row_count for r in layers.partitioned_layers(spark, tmp_dir).collect()}
+    assert found["silver"] == 1500 and max(laid_out) == 1
