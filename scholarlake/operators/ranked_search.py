@@ -21,10 +21,14 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 def build_index(clean: DataFrame, path: str) -> None:
     """Write the index of ``clean`` below ``path``, replacing an earlier one. A null text adds no terms."""
     terms = F.regexp_extract_all(F.lower(F.concat_ws("\n", "title", "abstract")), F.lit(TERM), 0)
-    papers = overwrite_table(clean.select("arxiv_id", "title", F.size(terms).cast("long").alias("length"), terms.alias("terms")),
+    papers = overwrite_table(clean.select("arxiv_id", "title", F.size(terms).cast("long").alias("length"), F.sort_array(terms).alias("terms")),
                              f"{path}/papers")
-    postings = (papers.select("arxiv_id", "length", F.explode("terms").alias("term"))
-                .groupBy("term", "arxiv_id", "length").agg(F.count(F.lit(1)).alias("n")))
+    # Equal terms stand together, so each paper is counted by itself, from where one term starts to where the next does.
+    first = F.filter(F.transform("terms", lambda t, i: F.when((i == 0) | (t != F.get("terms", i - 1)), i)), lambda i: i.isNotNull())
+    starts = papers.filter(F.col("length") > 0).select("arxiv_id", "length", "terms", first.alias("starts"))
+    counts = F.transform("starts", lambda at, i: F.struct(
+        F.get("terms", at).alias("term"), (F.coalesce(F.get("starts", i + 1).cast("long"), F.col("length")) - at).alias("n")))
+    postings = starts.select("arxiv_id", "length", F.inline(counts)).select("term", "arxiv_id", "length", "n")
     overwrite_table(postings.repartitionByRange("term", "arxiv_id").sortWithinPartitions("term", "arxiv_id"), f"{path}/postings")
 
 

@@ -56,3 +56,16 @@ def test_case_punctuation_and_order_do_not_matter(spark, sf0001, tmp_dir):
 def test_empty_table(spark, sf0001, tmp_dir):
     ranked_search.build_index(clean(spark, sf0001).limit(0), tmp_dir)
     assert ranked_search.search(spark, tmp_dir, ["deep learning"]).count() == 0
+
+
+def test_papers_are_counted_by_themselves(spark, tmp_dir, monkeypatch):
+    # Made-up papers. Postings need no aggregate, whose memory would grow with the papers of a task.
+    papers = spark.createDataFrame([("a", "Deep deep sea", "sea of DEEP nets"), ("b", None, None), ("c", "sea", "")],
+                                   "arxiv_id string, title string, abstract string")
+    plans, write = [], ranked_search.overwrite_table
+    monkeypatch.setattr(ranked_search, "overwrite_table", lambda df, path: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write(df, path))
+    ranked_search.build_index(papers, tmp_dir)
+    assert not any("Aggregate" in plan for plan in plans)
+    found = sorted((r.term, r.arxiv_id, r.length, r.n) for r in spark.read.parquet(f"{tmp_dir}/postings").collect())
+    assert found == [("deep", "a", 7, 3), ("nets", "a", 7, 1), ("of", "a", 7, 1), ("sea", "a", 7, 2), ("sea", "c", 1, 1)]
