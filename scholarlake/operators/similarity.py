@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DIM = 768
+#: Sub-blocks of a group before they grow, and how many times they may.
+BLOCKS = 8
 PAIR_SCHEMA = "arxiv_id_1 string, arxiv_id_2 string, similarity double"
 
 
@@ -88,34 +90,37 @@ def _score_tasks(threshold: float, keep: int | None):
     do not each pay a Python round trip.
     """
 
-    def pair_scores(pdf: pd.DataFrame, a: int, b: int) -> pd.DataFrame | None:
+    def best(found: pd.DataFrame) -> pd.DataFrame:
+        if keep is None or len(found) <= keep:
+            return found
+        return found.sort_values(["similarity", "arxiv_id_1", "arxiv_id_2"], ascending=[False, True, True]).head(keep)
+
+    def pair_scores(pdf: pd.DataFrame, a: int, b: int):
         left = pdf[pdf["_sub"] == a]
         right = left if a == b else pdf[pdf["_sub"] == b]
         if left.empty or right.empty:
-            return None
-        sims = _unit_matrix(left["embedding"]) @ _unit_matrix(right["embedding"]).T
-        if a == b:
-            sims = np.triu(sims, k=1)
-        li, ri = np.nonzero(sims > threshold)
-        if len(li) == 0:
-            return None
-        ids_l = left["arxiv_id"].to_numpy()[li]
-        ids_r = right["arxiv_id"].to_numpy()[ri]
-        out = pd.DataFrame({"arxiv_id_1": np.where(ids_l < ids_r, ids_l, ids_r),
-                            "arxiv_id_2": np.where(ids_l < ids_r, ids_r, ids_l), "similarity": sims[li, ri]})
-        return out[out["arxiv_id_1"] != out["arxiv_id_2"]]
+            return
+        x = _unit_matrix(left["embedding"])
+        y = x if a == b else _unit_matrix(right["embedding"])
+        # Some rows at a time, so that no matrix of all scores is held.
+        for start in range(0, len(x), 1024):
+            skip = start if a == b else 0
+            sims = x[start:start + 1024] @ y[skip:].T
+            above = sims > threshold
+            li, ri = np.nonzero(np.triu(above, k=1) if a == b else above)
+            ids_l = left["arxiv_id"].to_numpy()[li + start]
+            ids_r = right["arxiv_id"].to_numpy()[ri + skip]
+            out = pd.DataFrame({"arxiv_id_1": np.where(ids_l < ids_r, ids_l, ids_r),
+                                "arxiv_id_2": np.where(ids_l < ids_r, ids_r, ids_l), "similarity": sims[li, ri]})
+            yield best(out[out["arxiv_id_1"] != out["arxiv_id_2"]])
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [pair_scores(sub, int(k[1]), int(k[2])) for k, sub in pdf.groupby(["_group", "_a", "_b"], sort=False)]
-        parts = [p for p in parts if p is not None and not p.empty]
+        parts = [part for k, sub in pdf.groupby(["_group", "_a", "_b"], sort=False)
+                 for part in pair_scores(sub, int(k[1]), int(k[2])) if not part.empty]
         if not parts:
             return pd.DataFrame({"arxiv_id_1": pd.Series([], dtype=object), "arxiv_id_2": pd.Series([], dtype=object),
                                  "similarity": pd.Series([], dtype=float)})
-        out = pd.concat(parts, ignore_index=True)
-        if keep is not None and len(out) > keep:
-            out = out.sort_values(["similarity", "arxiv_id_1", "arxiv_id_2"],
-                                  ascending=[False, True, True]).head(keep)
-        return out
+        return best(pd.concat(parts, ignore_index=True))
 
     return score
 
@@ -126,8 +131,9 @@ def blocked_pairs(rows: DataFrame, threshold: float, block_rows: int = 2048,
     """Pairs of rows of the same ``_group`` whose cosine exceeds ``threshold``.
 
     ``rows`` holds (_group, arxiv_id, embedding). A group of n rows is cut
-    into ceil(n / block_rows) hash sub-blocks; each row is sent to every
-    sub-block pair it belongs to. A group that fits in one block is packed
+    into ceil(n / block_rows) hash sub-blocks, but no more than ``BLOCKS``
+    until they hold ``BLOCKS`` times ``block_rows``; each row is sent to every
+    sub-block pair it belongs to, so once to every sub-block. A group that fits in one block is packed
     with other small groups into one of ``tasks`` grouped tasks (default:
     the session's shuffle partitions); every sub-block pair of a larger
     group is a task of its own, so no task holds more than two blocks of it.
@@ -140,7 +146,8 @@ def blocked_pairs(rows: DataFrame, threshold: float, block_rows: int = 2048,
         sized = rows.withColumn("_n", rows.select(F.count(F.lit(1))).scalar())
     else:
         sized = rows.join(rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")), "_group")
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")
+    blocks = F.greatest(F.lit(1), F.least(F.ceil(F.col("_n") / block_rows), F.lit(BLOCKS)),
+                        F.ceil(F.col("_n") / (BLOCKS * block_rows))).cast("int")
     tagged = (sized
               .withColumn("_blocks", blocks)
               .withColumn("_sub", F.pmod(F.xxhash64("arxiv_id"), F.col("_blocks")).cast("int"))

@@ -114,3 +114,17 @@ def test_a_large_team_adds_no_longer_lists(spark):
     for user in range(210):
         mine = sorted((-r.score, r.item) for r in found if r.user == user)[:3]
         assert [item for _, item in mine] == np.argsort(-scores[user], kind="stable")[:3].tolist()
+
+
+def test_large_groups_get_larger_blocks_and_not_more_copies(spark, monkeypatch):
+    # 600 made-up vectors in blocks of 10: at most 8 blocks before these grow, so 8 copies of each vector and not 60.
+    rows = spark.range(600).select(F.lit(0).alias("_group"), F.col("id").cast("string").alias("arxiv_id"),
+                                   F.array(F.lit(1.0), F.col("id").cast("double")).alias("embedding"))
+
+    def count_rows(threshold, keep):
+        return lambda rows: rows[["arxiv_id"]].head(1).assign(arxiv_id_2="", similarity=float(len(rows))).set_axis(
+            ["arxiv_id_1", "arxiv_id_2", "similarity"], axis=1)
+
+    monkeypatch.setattr(similarity, "_score_tasks", count_rows)
+    copies = similarity.blocked_pairs(rows, 0.8, block_rows=10, single_group=True).agg(F.sum("similarity")).first()[0]
+    assert copies == 600 * 8
