@@ -169,3 +169,17 @@ def test_long_lists_are_shuffled_once_per_block_of_names(spark):
     below = pairs._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
     assert "_block" in below and below.count("Generate ") == 1
     assert pairs.distinct().count() == pairs.count() == 90 * 89 // 2
+
+
+def test_long_lists_are_not_sent_to_every_task(spark):
+    names = [f"n{i:04}" for i in range(1100)]
+    papers = spark.createDataFrame([("p", names)], "arxiv_id string, authors array<string>")
+    pairs = graph.unordered_pairs(papers, "arxiv_id", "authors", "a", "b", spread=300)
+    run = pairs._jdf.queryExecution()
+    assert run.toRdd().count() == 1100 * 1099 // 2
+    stages = run.executedPlan().finalPhysicalPlan().collectLeaves()
+    sent = [stages.apply(i).plan().metrics().apply("dataSize").value() for i in range(stages.size())
+            if "ShuffleQueryStage" in stages.apply(i).toString()]
+    # A name takes 24 bytes with its place in the list.
+    assert len(sent) == 1 and sent[0] < 5 * 24 * len(names)
+    assert pairs.filter("a >= b").count() == 0 and pairs.distinct().count() == 1100 * 1099 // 2
