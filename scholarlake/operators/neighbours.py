@@ -10,6 +10,7 @@ of them, so every paper gets its full number of rows.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SAMPLE_ROWS = 200_000
 #: Cells, at most; their centres are sent to every task (12 MB).
 MAX_CELLS = 4096
+#: Vectors that one task holds while it searches, on average (60 MB).
+TASK_ROWS = 20_000
 FOUND = "arxiv_id string, related_id string, similarity double"
 
 
@@ -64,32 +67,42 @@ def best_in_block(k: int):
         if query.empty or stored.empty:
             return pd.DataFrame({"arxiv_id": [], "related_id": [], "similarity": []}).astype({"similarity": float})
         a, b = (np.array(part["embedding"].tolist(), np.float64) for part in (query, stored))
-        score = (a / np.linalg.norm(a, axis=1, keepdims=True)) @ (b / np.linalg.norm(b, axis=1, keepdims=True)).T
-        score[query["paper"].to_numpy()[:, None] == stored["paper"].to_numpy()] = -np.inf
-        # Stored vectors are in order of their ids, which a stable sort keeps among equals.
-        top = np.argsort(-score, axis=1, kind="stable")[:, :k]
-        value = np.take_along_axis(score, top, axis=1)
-        at, rank = np.nonzero(value > -np.inf)
-        return pd.DataFrame({"arxiv_id": query["arxiv_id"].to_numpy()[at], "related_id": stored["arxiv_id"].to_numpy()[top[at, rank]],
-                             "similarity": value[at, rank]})
+        a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
+        found = []
+        # Some queries at a time, so that no matrix of all scores is held.
+        for start in range(0, len(a), 500):
+            asked = query.iloc[start:start + 500]
+            score = a[start:start + 500] @ b.T
+            score[asked["paper"].to_numpy()[:, None] == stored["paper"].to_numpy()] = -np.inf
+            # Stored vectors are in order of their ids, which a stable sort keeps among equals.
+            top = np.argsort(-score, axis=1, kind="stable")[:, :k]
+            value = np.take_along_axis(score, top, axis=1)
+            at, rank = np.nonzero(value > -np.inf)
+            found.append(pd.DataFrame({"arxiv_id": asked["arxiv_id"].to_numpy()[at], "related_id": stored["arxiv_id"].to_numpy()[top[at, rank]],
+                                       "similarity": value[at, rank]}))
+        return pd.concat(found, ignore_index=True)
     return search
 
 
 def search_cells(queries: DataFrame, stored: DataFrame, k: int, block_rows: int) -> DataFrame:
     """The ``k`` best stored vectors of every query over its ``probed`` cells, ranked from 1."""
     asking = queries.select("arxiv_id", "paper", "embedding", F.explode("probed").alias("cell"))
-    sizes = (stored.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("stored_blocks"))
-             .join(asking.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("query_blocks")), "cell"))
+    # Each query is copied to all stored blocks of a cell; they are larger, as queries are many.
+    sizes = (stored.groupBy("cell").agg(F.count("*").alias("kept")).join(asking.groupBy("cell").agg(F.count("*").alias("asked")), "cell")
+             .select("cell", "kept", "asked", F.ceil(F.col("kept") / (4 * block_rows)).alias("stored_blocks"),
+                     F.ceil(F.col("asked") / block_rows).alias("query_blocks")))
+    copies = sizes.agg(F.sum(F.expr("asked * stored_blocks + kept * query_blocks"))).first()[0] or 0
+    tasks = max(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(copies / TASK_ROWS))
 
     def deal(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         """Rows in one block of their own kind, copied to every block of the other."""
-        return (rows.join(sizes, "cell").withColumn(own, F.pmod(F.xxhash64("arxiv_id"), F.col(f"{own}_blocks")))
+        return (rows.join(F.broadcast(sizes), "cell").withColumn(own, F.pmod(F.xxhash64("arxiv_id"), F.col(f"{own}_blocks")))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)))
                 .select("cell", "query", "stored", F.lit(asks).alias("asks"), "arxiv_id", "paper", "embedding"))
     met = deal(asking, "query", "stored", True).unionByName(
         deal(stored.select("arxiv_id", "paper", "embedding", "cell"), "stored", "query", False))
     best = Window.partitionBy("arxiv_id").orderBy(F.desc("similarity"), "related_id")
-    return (met.groupBy("cell", "query", "stored").applyInPandas(best_in_block(k), FOUND)
+    return (met.repartition(tasks, "cell", "query", "stored").groupBy("cell", "query", "stored").applyInPandas(best_in_block(k), FOUND)
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k))
 
 

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scholarlake.operators import neighbours
 
@@ -70,3 +71,12 @@ def test_few_papers_and_versions(spark):
     df = spark.createDataFrame(rows, "arxiv_id string, embedding array<float>")
     assert recall(neighbours.related_papers(df), truth(df.collect(), 10), 10) == 1
     assert neighbours.related_papers(df.limit(0)).count() == 0
+
+
+def test_search_tasks_grow_in_number(vectors, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 300, raising=False)
+    placed = vectors.select("arxiv_id", F.col("arxiv_id").alias("paper"), "embedding", F.lit(0).alias("cell"), F.array(F.lit(0)).alias("probed"))
+    plan = neighbours.search_cells(placed, placed, 10, 100)._jdf.queryExecution().executedPlan().toString()
+    # 600 queries for 2 stored blocks and 600 vectors for 6 blocks of queries; nothing is dealt by its cell alone.
+    assert re.findall(r"hashpartitioning\(cell#\d+, query#\d+L?, stored#\d+L?, (\d+)\)", plan) == ["16"]
+    assert "SortMergeJoin" not in plan.split("FlatMapGroupsInPandas")[1]
